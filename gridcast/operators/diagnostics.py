@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.operators.entrants import PLAN_BASE_SQL
+from gridcast.operators.ranking import STAND_IN_SQL
 from gridcast.operators.split import test_size
+from gridcast.sources.lookups import LOOKUPS_SQL
 
 
 def first_by_driver_holdout(labelled: DataFrame, plans: DataFrame) -> DataFrame:
@@ -93,3 +96,64 @@ def correlation_matrix(rows: DataFrame, columns: list[str]) -> DataFrame:
         if a != b:
             cells.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"_r{i}").alias("r")))
     return wide.select("plan_id", F.inline(F.array(*cells)))
+
+
+# Reference SQL (DuckDB) for the diagnostics over the closed-form stand-in
+# prediction.
+_LABELLED_STAND_IN_SQL = (
+    PLAN_BASE_SQL
+    + ","
+    + STAND_IN_SQL
+    + """,
+labelled AS (
+    SELECT s.plan_id, s.race_id, s.driver, s.test_share, s.predicted_lap_s, m.mean_lap_s AS label
+    FROM stand_in s LEFT JOIN means m ON m.race_id = s.history_race_id AND m.driver = s.driver
+)"""
+)
+
+HOLDOUT_MAE_SQL = (
+    _LABELLED_STAND_IN_SQL
+    + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY plan_id ORDER BY driver) AS rn,
+           count(*) OVER (PARTITION BY plan_id) AS n
+    FROM labelled WHERE label IS NOT NULL AND predicted_lap_s IS NOT NULL
+),
+marked AS (SELECT *, rn <= ceil(n * test_share) AS is_test FROM ranked)
+SELECT p.plan_id,
+       coalesce(sum(CASE WHEN NOT m.is_test THEN 1 ELSE 0 END), 0)::BIGINT AS n_train,
+       coalesce(sum(CASE WHEN m.is_test THEN 1 ELSE 0 END), 0)::BIGINT AS n_test,
+       avg(CASE WHEN m.is_test THEN abs(m.label - m.predicted_lap_s) END) AS mae_s
+FROM forecast_plans p LEFT JOIN marked m ON p.plan_id = m.plan_id
+GROUP BY p.plan_id
+"""
+)
+
+DRIVER_RESIDUALS_SQL = (
+    _LABELLED_STAND_IN_SQL
+    + """
+SELECT plan_id, driver, label - predicted_lap_s AS residual
+FROM labelled WHERE label IS NOT NULL AND predicted_lap_s IS NOT NULL
+"""
+)
+
+ORDER_RESIDUALS_SQL = (
+    _LABELLED_STAND_IN_SQL
+    + """
+SELECT plan_id, driver, label - predicted_lap_s AS residual,
+       CAST(row_number() OVER (PARTITION BY plan_id ORDER BY label - predicted_lap_s, driver) AS INTEGER) AS rank
+FROM labelled WHERE label IS NOT NULL AND predicted_lap_s IS NOT NULL
+"""
+)
+
+PACE_EFFECT_SQL = (
+    PLAN_BASE_SQL
+    + ","
+    + STAND_IN_SQL
+    + ","
+    + LOOKUPS_SQL
+    + """
+SELECT s.plan_id, s.driver, l.clean_air_pace_s, s.predicted_lap_s
+FROM stand_in s LEFT JOIN lookups l ON s.race_id = l.race_id AND s.driver = l.driver
+"""
+)

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions import DRIVER_KEY
+from gridcast.sources.forecasts import PLAN_WEATHER_SQL_CTE
+from gridcast.sources.laps import CURRENT_LAPS_SQL
+from gridcast.sources.lookups import LOOKUPS_SQL
+from gridcast.sources.qualifying import ENTRANTS_SQL
 
 PLAN_COLUMNS = [
     "plan_id",
@@ -99,3 +103,90 @@ def rain_adjusted_qualifying(plan_rows: DataFrame, weather: DataFrame, lookups:
     wet = F.col("recipe").isin(*RAIN_ADJUSTED_RECIPES) & (F.col("rain_probability") >= F.col("rain_threshold"))
     adj = F.when(wet, F.col("quali_s") * F.col("wet_factor")).otherwise(F.col("quali_s"))
     return rows.withColumn("quali_adj", adj).withColumn("quali_adj_sq", F.col("quali_adj") * F.col("quali_adj"))
+
+
+# Reference SQL (DuckDB) for the plan-entrant jobs.  ``PLAN_BASE_SQL`` opens a
+# WITH clause defining current laps, entrants, history means and plan rows.
+PLAN_BASE_SQL = (
+    "WITH"
+    + CURRENT_LAPS_SQL
+    + ","
+    + ENTRANTS_SQL
+    + """,
+means AS (
+    SELECT race_id, driver, avg(lap_ms) / 1000 AS mean_lap_s
+    FROM current_laps
+    WHERE lap_ms IS NOT NULL AND sector1_ms IS NOT NULL AND sector2_ms IS NOT NULL AND sector3_ms IS NOT NULL
+    GROUP BY race_id, driver
+),
+plan_rows AS (
+    SELECT p.*, e.driver, e.quali_s FROM forecast_plans p JOIN entrants e ON p.race_id = e.race_id
+)"""
+)
+
+JOIN_QUALIFYING_LAPS_SQL = (
+    PLAN_BASE_SQL
+    + """
+SELECT pr.plan_id, pr.race_id, pr.driver, c.lap_number, pr.quali_s, c.lap_s
+FROM plan_rows pr JOIN current_laps c ON c.race_id = pr.history_race_id AND c.driver = pr.driver
+WHERE c.lap_ms IS NOT NULL
+"""
+)
+
+ENTRANT_LABELS_SQL = (
+    PLAN_BASE_SQL
+    + """
+SELECT pr.plan_id, pr.driver, m.mean_lap_s AS label
+FROM plan_rows pr LEFT JOIN means m ON m.race_id = pr.history_race_id AND m.driver = pr.driver
+"""
+)
+
+LABELLED_ENTRANTS_SQL = (
+    PLAN_BASE_SQL
+    + """
+SELECT pr.plan_id, pr.driver, m.mean_lap_s AS label
+FROM plan_rows pr JOIN means m ON m.race_id = pr.history_race_id AND m.driver = pr.driver
+"""
+)
+
+KEEP_DRIVERS_WITH_HISTORY_SQL = (
+    PLAN_BASE_SQL
+    + """
+SELECT pr.plan_id, pr.driver, pr.quali_s FROM plan_rows pr
+WHERE EXISTS (SELECT 1 FROM means m WHERE m.race_id = pr.history_race_id AND m.driver = pr.driver)
+"""
+)
+
+ENTRANTS_WITHOUT_HISTORY_SQL = (
+    PLAN_BASE_SQL
+    + """
+SELECT pr.plan_id, pr.race_id, pr.driver, pr.quali_s FROM plan_rows pr
+WHERE NOT EXISTS (SELECT 1 FROM means m WHERE m.race_id = pr.history_race_id AND m.driver = pr.driver)
+"""
+)
+
+LAST_WINNER_FLAG_SQL = (
+    PLAN_BASE_SQL
+    + """
+SELECT plan_id, driver, CASE WHEN driver = last_winner THEN 1 ELSE 0 END AS last_winner FROM plan_rows
+"""
+)
+
+RAIN_ADJUSTED_QUALIFYING_SQL = (
+    PLAN_BASE_SQL
+    + ","
+    + LOOKUPS_SQL
+    + ","
+    + PLAN_WEATHER_SQL_CTE
+    + """,
+adjusted AS (
+    SELECT pr.plan_id, pr.driver, pr.quali_s, w.rain_probability,
+           CASE WHEN pr.recipe = 'jeddah' AND w.rain_probability >= pr.rain_threshold
+                THEN pr.quali_s * l.wet_factor ELSE pr.quali_s END AS quali_adj
+    FROM plan_rows pr
+    LEFT JOIN weather w ON pr.plan_id = w.plan_id
+    LEFT JOIN lookups l ON pr.race_id = l.race_id AND pr.driver = l.driver
+)
+SELECT plan_id, driver, quali_s, rain_probability, quali_adj, quali_adj * quali_adj AS quali_adj_sq FROM adjusted
+"""
+)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions import DRIVER_KEY, DURATION_MS, LAP_KEY, all_not_null
-from gridcast.sources.laps import tag_laps, version_rank
+from gridcast.sources.laps import CURRENT_LAPS_SQL, tag_laps, version_rank
 
 LAP_S = ["lap_s", "sector1_s", "sector2_s", "sector3_s"]
 
@@ -211,3 +211,87 @@ def lap_quality_report(laps: DataFrame, races: DataFrame) -> DataFrame:
         F.coalesce("incomplete_laps", zero).cast("long").alias("incomplete_laps"),
         F.coalesce("drivers", zero).cast("long").alias("drivers"),
     )
+
+
+# Reference SQL (DuckDB) over the input tables, stating what the lap
+# aggregates return.
+
+_COMPLETE = "lap_ms IS NOT NULL AND sector1_ms IS NOT NULL AND sector2_ms IS NOT NULL AND sector3_ms IS NOT NULL"
+
+DROP_UNTIMED_LAPS_SQL = (
+    "WITH" + CURRENT_LAPS_SQL + """
+SELECT race_id, driver, lap_number, lap_s, sector1_s, sector2_s, sector3_s
+FROM current_laps WHERE lap_ms IS NOT NULL
+"""
+)
+
+DRIVER_MEANS_SQL = (
+    "WITH" + CURRENT_LAPS_SQL + f"""
+SELECT race_id, driver, avg(sector1_ms) / 1000 AS sector1_s, avg(sector2_ms) / 1000 AS sector2_s,
+       avg(sector3_ms) / 1000 AS sector3_s,
+       avg(sector1_ms) / 1000 + avg(sector2_ms) / 1000 + avg(sector3_ms) / 1000 AS total_sector_s,
+       avg(lap_ms) / 1000 AS mean_lap_s, count(*) AS n_laps
+FROM current_laps WHERE {_COMPLETE}
+GROUP BY race_id, driver
+"""
+)
+
+DRIVER_MEANS_TIMED_SQL = (
+    "WITH" + CURRENT_LAPS_SQL + """
+SELECT race_id, driver, avg(lap_ms) / 1000 AS mean_lap_s, count(*) AS n_laps,
+       avg(sector1_ms) / 1000 AS sector1_s, avg(sector2_ms) / 1000 AS sector2_s, avg(sector3_ms) / 1000 AS sector3_s
+FROM current_laps WHERE lap_ms IS NOT NULL
+GROUP BY race_id, driver
+"""
+)
+
+DISTINCT_DRIVERS_SQL = (
+    "WITH" + CURRENT_LAPS_SQL + f"""
+SELECT DISTINCT race_id, driver FROM current_laps WHERE {_COMPLETE}
+"""
+)
+
+SEASON_DRIVER_PACE_SQL = (
+    "WITH" + CURRENT_LAPS_SQL + f"""
+SELECT r.series, r.season, c.driver, count(DISTINCT c.race_id) AS races, count(*) AS laps,
+       avg(c.lap_ms) / 1000 AS mean_lap_s, min(c.lap_ms) / 1000 AS best_lap_s
+FROM current_laps c JOIN races r ON c.race_id = r.race_id
+WHERE r."session" = 'R' AND {_COMPLETE.replace("lap_ms", "c.lap_ms").replace("sector", "c.sector")}
+GROUP BY r.series, r.season, c.driver
+"""
+)
+
+LAP_QUALITY_REPORT_SQL = (
+    "WITH" + CURRENT_LAPS_SQL + f""",
+raw AS (
+    SELECT l.*, (l.driver IS NULL OR r.race_id IS NULL OR l.lap_number < 1
+                 OR coalesce(l.lap_ms <= 0, false) OR coalesce(l.sector1_ms <= 0, false)
+                 OR coalesce(l.sector2_ms <= 0, false) OR coalesce(l.sector3_ms <= 0, false)) AS invalid
+    FROM laps l LEFT JOIN races r ON l.race_id = r.race_id
+),
+raw_stats AS (
+    SELECT race_id, count(*) AS n_rows,
+           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM laps d WHERE d.race_id = raw.race_id)) AS exact_repeats,
+           count(*) FILTER (WHERE invalid) AS invalid_rows
+    FROM raw GROUP BY race_id
+),
+versions AS (
+    SELECT race_id, count(*) AS distinct_valid,
+           count(DISTINCT (driver, lap_number)) AS valid_keys
+    FROM (SELECT DISTINCT race_id, driver, lap_number, lap_ms, sector1_ms, sector2_ms, sector3_ms,
+                 compound, lap_end, received_at FROM raw WHERE NOT invalid)
+    GROUP BY race_id
+),
+cur AS (
+    SELECT race_id, count(*) AS laps, count(*) FILTER (WHERE lap_ms IS NULL) AS untimed_laps,
+           count(*) FILTER (WHERE NOT ({_COMPLETE})) AS incomplete_laps,
+           count(DISTINCT driver) AS drivers
+    FROM current_laps GROUP BY race_id
+)
+SELECT s.race_id, s.n_rows AS "rows", s.exact_repeats,
+       coalesce(v.distinct_valid - v.valid_keys, 0) AS extra_versions, s.invalid_rows,
+       coalesce(c.laps, 0) AS laps, coalesce(c.untimed_laps, 0) AS untimed_laps,
+       coalesce(c.incomplete_laps, 0) AS incomplete_laps, coalesce(c.drivers, 0) AS drivers
+FROM raw_stats s LEFT JOIN versions v ON s.race_id = v.race_id LEFT JOIN cur c ON s.race_id = c.race_id
+"""
+)

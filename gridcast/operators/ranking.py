@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.operators.entrants import PLAN_BASE_SQL
+
 
 def finishing_position(preds: DataFrame, tiebreak: str | None = None, value: str = "predicted_lap_s") -> DataFrame:
     """Adds ``position`` 1..n per plan: prediction ascending (missing last),
@@ -41,3 +43,51 @@ def order_residuals(residuals: DataFrame) -> DataFrame:
     over-predicted first), then driver."""
     w = Window.partitionBy("plan_id").orderBy(F.col("residual").asc(), F.col("driver").asc())
     return residuals.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+# Reference SQL (DuckDB) for the orders built on the closed-form stand-in
+# prediction (see ``gridcast.functions.stand_in_prediction``).
+STAND_IN_SQL = """
+stand_in AS (
+    SELECT pr.*, (4000 + floor(round(pr.quali_s * 1000) / 100) * 100) / 1000.0::DOUBLE AS predicted_lap_s
+    FROM plan_rows pr
+)"""
+
+FINISHING_POSITION_SQL = (
+    PLAN_BASE_SQL
+    + ","
+    + STAND_IN_SQL
+    + """
+SELECT plan_id, driver, predicted_lap_s,
+       CAST(row_number() OVER (PARTITION BY plan_id ORDER BY predicted_lap_s ASC NULLS LAST, driver) AS INTEGER)
+           AS position
+FROM stand_in
+"""
+)
+
+ORDER_WITH_TIEBREAK_SQL = (
+    PLAN_BASE_SQL
+    + ","
+    + STAND_IN_SQL
+    + """
+SELECT plan_id, driver, predicted_lap_s, quali_s,
+       CAST(row_number() OVER (PARTITION BY plan_id
+                               ORDER BY predicted_lap_s ASC NULLS LAST, quali_s ASC NULLS LAST, driver) AS INTEGER)
+           AS position
+FROM stand_in
+"""
+)
+
+PODIUM_SQL = (
+    PLAN_BASE_SQL
+    + ","
+    + STAND_IN_SQL
+    + """
+SELECT plan_id, position, driver, predicted_lap_s FROM (
+    SELECT plan_id, driver, predicted_lap_s,
+           CAST(row_number() OVER (PARTITION BY plan_id ORDER BY predicted_lap_s ASC NULLS LAST, driver) AS INTEGER)
+               AS position
+    FROM stand_in)
+WHERE position <= 3
+"""
+)

@@ -101,3 +101,39 @@ def plan_weather(plans: DataFrame, forecasts: DataFrame) -> DataFrame:
         F.when(usable, temp).otherwise(F.lit(DEFAULT_TEMP_C)).alias("temperature_c"),
         (~usable).alias("weather_defaulted"),
     )
+
+
+# Reference SQL (DuckDB): the weather of every plan as a common table expression.
+PLAN_WEATHER_SQL_CTE = """
+latest_forecast AS (
+    SELECT race_id, payload FROM (SELECT DISTINCT race_id, fetched_at, payload FROM forecasts)
+    QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY fetched_at DESC, payload ASC NULLS LAST) = 1
+),
+forecast_lists AS (
+    SELECT race_id,
+           CASE WHEN json_valid(payload) AND json_type(payload, '$.list') = 'ARRAY'
+                THEN CAST(json_extract(payload, '$.list') AS JSON[]) END AS slots
+    FROM latest_forecast
+),
+plan_match AS (
+    SELECT p.plan_id, p.race_id,
+           (SELECT s FROM unnest(f.slots) AS u(s)
+            WHERE json_extract_string(s, '$.dt_txt') = strftime(p.forecast_time, '%Y-%m-%d %H:%M:%S')
+            LIMIT 1) AS slot
+    FROM forecast_plans p LEFT JOIN forecast_lists f ON p.race_id = f.race_id
+),
+plan_weather AS (
+    SELECT plan_id, race_id,
+           TRY_CAST(json_extract(slot, '$.pop') AS DOUBLE) AS pop,
+           TRY_CAST(json_extract(slot, '$.main.temp') AS DOUBLE) AS temp
+    FROM plan_match
+),
+weather AS (
+    SELECT plan_id, race_id,
+           CASE WHEN pop IS NOT NULL AND temp IS NOT NULL THEN pop ELSE 0.0 END AS rain_probability,
+           CASE WHEN pop IS NOT NULL AND temp IS NOT NULL THEN temp ELSE 20.0 END AS temperature_c,
+           NOT (pop IS NOT NULL AND temp IS NOT NULL) AS weather_defaulted
+    FROM plan_weather
+)"""
+
+PLAN_WEATHER_SQL = "WITH" + PLAN_WEATHER_SQL_CTE + "\nSELECT * FROM weather\n"

@@ -234,3 +234,40 @@ def merge_laps(
     merged = merged.checkpoint(eager=True)
     write_store(merged, store_path)
     return read_store(spark, store_path)
+
+
+# Reference SQL (DuckDB) for the current laps, in the lap-store layout.  Other
+# reference queries start from this common table expression.
+CURRENT_LAPS_SQL = """
+current_laps AS (
+    SELECT l.race_id, l.driver, l.lap_number, r.season, r."round", r."session",
+           l.lap_ms / 1000.0::DOUBLE AS lap_s, l.sector1_ms / 1000.0::DOUBLE AS sector1_s,
+           l.sector2_ms / 1000.0::DOUBLE AS sector2_s, l.sector3_ms / 1000.0::DOUBLE AS sector3_s,
+           l.lap_ms, l.sector1_ms, l.sector2_ms, l.sector3_ms,
+           l.compound, l.lap_end, l.received_at
+    FROM laps l JOIN races r ON l.race_id = r.race_id
+    WHERE l.driver IS NOT NULL AND l.lap_number >= 1
+      AND coalesce(l.lap_ms > 0, true) AND coalesce(l.sector1_ms > 0, true)
+      AND coalesce(l.sector2_ms > 0, true) AND coalesce(l.sector3_ms > 0, true)
+    QUALIFY row_number() OVER (
+        PARTITION BY l.race_id, l.driver, l.lap_number
+        ORDER BY l.received_at DESC, l.lap_ms ASC NULLS LAST, l.sector1_ms ASC NULLS LAST,
+                 l.sector2_ms ASC NULLS LAST, l.sector3_ms ASC NULLS LAST) = 1
+)"""
+
+SCAN_SESSION_BY_ROUND_SQL = (
+    "WITH" + CURRENT_LAPS_SQL + """
+SELECT c.race_id, c.driver, c.lap_number, c.lap_s, c.sector1_s, c.sector2_s, c.sector3_s
+FROM current_laps c JOIN races r ON c.race_id = r.race_id
+WHERE r.series = 'Grand Endurance Trophy' AND r.season = 2025 AND r."round" = 1 AND r."session" = 'R'
+"""
+)
+
+SCAN_SESSION_BY_NAME_SQL = (
+    "WITH" + CURRENT_LAPS_SQL + """
+SELECT c.race_id, c.driver, c.lap_number, c.lap_s, c.sector1_s, c.sector2_s, c.sector3_s
+FROM current_laps c JOIN races r ON c.race_id = r.race_id
+WHERE r.season = 2025 AND r."session" = 'R'
+  AND lower(trim(r.event_name)) = lower(trim('  grand endurance CLASSIC '))
+"""
+)

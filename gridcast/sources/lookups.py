@@ -84,3 +84,42 @@ def driver_team_score(driver_teams: DataFrame, team_points: DataFrame) -> DataFr
     scores = team_score(team_points).select("race_id", "team", "team_score")
     return teams.join(scores, ["race_id", "team"], "left").select(*DRIVER_KEY, "team", "team_score")
 
+
+
+# Reference SQL (DuckDB).  A column is kept when all of a key's rows agree on
+# it, NULL included as a value.
+def _agreed_sql(col: str) -> str:
+    return (
+        f"CASE WHEN min({col}) IS DISTINCT FROM max({col}) "
+        f"OR (count({col}) > 0 AND count({col}) < count(*)) THEN NULL ELSE max({col}) END AS {col}"
+    )
+
+
+LOOKUPS_SQL = f"""
+stats AS (
+    SELECT race_id, driver, {", ".join(_agreed_sql(c) for c in STAT_COLUMNS)}
+    FROM driver_stats GROUP BY race_id, driver
+),
+teams AS (
+    SELECT race_id, driver, {_agreed_sql("team")}
+    FROM (SELECT race_id, driver, trim(team) AS team FROM driver_teams) GROUP BY race_id, driver
+),
+lookups AS (
+    SELECT coalesce(s.race_id, t.race_id) AS race_id, coalesce(s.driver, t.driver) AS driver,
+           {", ".join("s." + c for c in STAT_COLUMNS)}, t.team
+    FROM stats s FULL JOIN teams t ON s.race_id = t.race_id AND s.driver = t.driver
+),
+team_scores AS (
+    SELECT race_id, team, points,
+           CASE WHEN max(points) OVER (PARTITION BY race_id) = 0 THEN NULL
+                ELSE points / max(points) OVER (PARTITION BY race_id) END AS team_score
+    FROM (SELECT DISTINCT race_id, trim(team) AS team, points FROM team_points)
+),
+driver_team_scores AS (
+    SELECT t.race_id, t.driver, t.team, s.team_score
+    FROM teams t LEFT JOIN team_scores s ON t.race_id = s.race_id AND t.team = s.team
+)"""
+
+INGEST_LOOKUPS_SQL = "WITH" + LOOKUPS_SQL + "\nSELECT * FROM lookups\n"
+TEAM_SCORE_SQL = "WITH" + LOOKUPS_SQL + "\nSELECT race_id, team, points, team_score FROM team_scores\n"
+DRIVER_TEAM_SCORE_SQL = "WITH" + LOOKUPS_SQL + "\nSELECT race_id, driver, team, team_score FROM driver_team_scores\n"

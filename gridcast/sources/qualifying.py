@@ -67,3 +67,21 @@ def ingest_qualifying(
         result.write.mode("overwrite").parquet(path)
         return result.sparkSession.read.parquet(path)
     return result
+
+
+# Reference SQL (DuckDB): the entrant table as a common table expression.
+ENTRANTS_SQL = """
+entrants AS (
+    SELECT q.race_id, coalesce(q.driver, n.driver) AS driver, min(q.quali_s) AS quali_s
+    FROM qualifying q LEFT JOIN driver_names n ON q.driver_name = n.driver_name
+    WHERE coalesce(q.driver, n.driver) IS NOT NULL
+    GROUP BY q.race_id, coalesce(q.driver, n.driver)
+)"""
+
+INGEST_QUALIFYING_SQL = "WITH" + ENTRANTS_SQL + "\nSELECT race_id, driver, quali_s FROM entrants\n"
+
+MAP_DRIVER_CODE_SQL = """
+SELECT q.race_id, q.driver_name, q.quali_s, n.driver AS driver_code
+FROM qualifying q LEFT JOIN driver_names n ON q.driver_name = n.driver_name
+WHERE q.driver_name IS NOT NULL
+"""
