@@ -357,7 +357,7 @@ def forecast_all_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FO.forecast_summary(_inputs(spark, data_dir))
+    return FO.forecast_summary(_inputs(spark, data_dir), table_path(spark, data_dir, "forecast_all_plans"))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

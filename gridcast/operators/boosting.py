@@ -91,48 +91,48 @@ class Ensemble:
 def _best_split(x, w, r, idx, n_features, l2, monotone, lo, hi, tol=_EPS):
     """Best split of the cells ``idx``; returns (gain, feature, threshold,
     left_idx, right_idx, left_value, right_value) or None.  Splits gaining no
-    more than ``tol`` are not taken."""
-    best = None
-    w_all = w[idx].sum()
-    r_all = r[idx].sum()
-    if l2 > 0 or monotone is not None:
-        parent_w = np.clip(r_all / (w_all + l2), lo, hi)
-        parent_gain = 2 * r_all * parent_w - (w_all + l2) * parent_w**2
-    else:
-        parent_gain = r_all * r_all / w_all
-    for j in range(n_features):
-        xs = x[idx, j]
-        order = np.argsort(xs, kind="stable")
-        xs_sorted = xs[order]
-        cw = np.cumsum(w[idx][order])
-        cr = np.cumsum(r[idx][order])
-        cut = np.nonzero(xs_sorted[1:] > xs_sorted[:-1])[0]
-        if cut.size == 0:
-            continue
-        wl, rl = cw[cut], cr[cut]
-        wr, rr = w_all - wl, r_all - rl
-        c = monotone[j] if monotone is not None else 0
-        if l2 > 0 or monotone is not None:
-            vl = np.clip(rl / (wl + l2), lo, hi)
+    more than ``tol`` are not taken.
+
+    All features are searched at once: the node's cells are sorted per
+    feature column, and running sums give every candidate's children.
+    """
+    xs = x[idx]
+    order = np.argsort(xs, axis=0, kind="stable")
+    xs_sorted = np.take_along_axis(xs, order, axis=0)
+    cw = np.cumsum(w[idx][order], axis=0)[:-1]
+    cr = np.cumsum(r[idx][order], axis=0)[:-1]
+    valid = xs_sorted[1:] > xs_sorted[:-1]
+    if not valid.any():
+        return None
+    w_all = float(w[idx].sum())
+    r_all = float(r[idx].sum())
+    wr, rr = w_all - cw, r_all - cr
+    regularised = l2 > 0 or monotone is not None
+    with np.errstate(divide="ignore", invalid="ignore"):
+        if regularised:
+            parent_w = np.clip(r_all / (w_all + l2), lo, hi)
+            parent_gain = 2 * r_all * parent_w - (w_all + l2) * parent_w**2
+            vl = np.clip(cr / (cw + l2), lo, hi)
             vr = np.clip(rr / (wr + l2), lo, hi)
-            gain = (2 * rl * vl - (wl + l2) * vl**2) + (2 * rr * vr - (wr + l2) * vr**2) - parent_gain
-            if c > 0:
-                gain = np.where(vl <= vr, gain, -np.inf)
-            elif c < 0:
-                gain = np.where(vl >= vr, gain, -np.inf)
+            gain = (2 * cr * vl - (cw + l2) * vl**2) + (2 * rr * vr - (wr + l2) * vr**2) - parent_gain
+            if monotone is not None:
+                c = np.asarray(monotone)[None, :]
+                ok = np.where(c > 0, vl <= vr, np.where(c < 0, vl >= vr, True))
+                gain = np.where(ok, gain, -np.inf)
         else:
-            vl, vr = rl / wl, rr / wr
-            gain = rl * rl / wl + rr * rr / wr - parent_gain
-        pick = int(np.argmax(gain))
-        g = float(gain[pick])
-        if not np.isfinite(g) or g <= tol:
-            continue
-        if best is None or g > best[0] + tol:
-            k = cut[pick]
-            thr = (xs_sorted[k] + xs_sorted[k + 1]) / 2.0
-            sel = xs <= thr
-            best = (g, j, thr, idx[sel], idx[~sel], float(vl[pick]), float(vr[pick]))
-    return best
+            vl, vr = cr / cw, rr / wr
+            gain = cr * cr / cw + rr * rr / wr - r_all * r_all / w_all
+    gain = np.where(valid, gain, -np.inf)
+    best = float(gain.max())
+    if not np.isfinite(best) or best <= tol:
+        return None
+    # Earliest feature first, then the smallest threshold within it.
+    near = gain.T >= best - tol
+    flat = int(np.argmax(near.ravel()))
+    j, k = divmod(flat, gain.shape[0])
+    thr = (xs_sorted[k, j] + xs_sorted[k + 1, j]) / 2.0
+    sel = xs[:, j] <= thr
+    return (float(gain[k, j]), j, thr, idx[sel], idx[~sel], float(vl[k, j]), float(vr[k, j]))
 
 
 def _grow(x, w, r, max_depth, l2, monotone, tree_gains, tol):

@@ -66,7 +66,7 @@ class RecipeRun:
 
     @cached_property
     def split(self) -> DataFrame:
-        return self.inputs.split(self.recipe, self.features)
+        return self.inputs.split(self.recipe)
 
     @cached_property
     def counts(self) -> DataFrame:
@@ -82,15 +82,22 @@ class RecipeRun:
                 F.count(F.lit(1)).alias("entrants"),
                 F.count(F.when(F.col("label").isNotNull(), F.lit(1))).alias("training_rows"),
             )
+        sizes = self.split.groupBy("plan_id").agg(
+            F.sum((~F.col("is_test")).cast("long")).alias("n_train"),
+            F.sum(F.col("is_test").cast("long")).alias("n_test"),
+        )
         zero = F.lit(0).cast("long")
         return (
             self.plans.select("plan_id", "recipe")
             .join(per_plan, "plan_id", "left")
+            .join(sizes, "plan_id", "left")
             .select(
                 "plan_id",
                 "recipe",
                 F.coalesce("entrants", zero).alias("entrants"),
                 F.coalesce("training_rows", zero).alias("training_rows"),
+                F.coalesce("n_train", zero).alias("n_train"),
+                F.coalesce("n_test", zero).alias("n_test"),
             )
             .withColumn("status", _status(F.col("training_rows")))
         )
@@ -235,42 +242,35 @@ def forecast_all_plans(inputs: ForecastInputs, out_dir: str) -> DataFrame:
 
 
 def training_row_counts(inputs: ForecastInputs) -> DataFrame:
-    parts = [RecipeRun(inputs, r).counts for r in RECIPES.values()]
+    parts = [
+        RecipeRun(inputs, r).counts.select("plan_id", "recipe", "entrants", "training_rows", "status")
+        for r in RECIPES.values()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def forecast_summary(inputs: ForecastInputs, out_dir: str | None = None) -> DataFrame:
-    """One report row per plan: status, weather, split sizes, holdout error
-    and predicted podium."""
-    counts, metrics, podiums, splits = [], [], [], []
-    for recipe in RECIPES.values():
-        run = RecipeRun(inputs, recipe)
-        counts.append(run.counts.select("plan_id", "recipe", "status"))
-        metrics.append(run.metrics.select("plan_id", "mae_s"))
-        podiums.append(R.podium_columns(run.predictions))
-        splits.append(
-            run.split.groupBy("plan_id").agg(
-                F.sum((~F.col("is_test")).cast("long")).alias("n_train"),
-                F.sum(F.col("is_test").cast("long")).alias("n_test"),
-            )
-        )
+def read_results(spark, out_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(out_dir, name))
 
-    def union(frames):
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
 
-    zero = F.lit(0).cast("long")
+def forecast_summary(inputs: ForecastInputs, out_dir: str) -> DataFrame:
+    """One report row per plan: status, weather, split sizes, holdout error
+    and predicted podium, read from the forecast tables under ``out_dir``
+    (running or resuming :func:`forecast_all_plans` first)."""
+    spark = inputs.spark
+    forecast_all_plans(inputs, out_dir)
+    status = read_results(spark, out_dir, "status").select("plan_id", "recipe", "status", "n_train", "n_test")
+    metrics = read_results(spark, out_dir, "metrics").select("plan_id", "mae_s")
+    preds = read_results(spark, out_dir, "predictions").select("plan_id", "driver", "position")
     return (
-        union(counts)
-        .join(inputs.weather.select("plan_id", "rain_probability", "temperature_c", "weather_defaulted"), "plan_id", "left")
-        .join(union(splits), "plan_id", "left")
-        .join(union(metrics), "plan_id", "left")
-        .join(union(podiums), "plan_id", "left")
+        status.join(
+            inputs.weather.select("plan_id", "rain_probability", "temperature_c", "weather_defaulted"), "plan_id", "left"
+        )
+        .join(metrics, "plan_id", "left")
+        .join(R.podium_columns(preds), "plan_id", "left")
         .select(
             "plan_id",
             "recipe",
@@ -278,8 +278,8 @@ def forecast_summary(inputs: ForecastInputs, out_dir: str | None = None) -> Data
             "rain_probability",
             "temperature_c",
             "weather_defaulted",
-            F.coalesce("n_train", zero).alias("n_train"),
-            F.coalesce("n_test", zero).alias("n_test"),
+            F.col("n_train").cast("long").alias("n_train"),
+            F.col("n_test").cast("long").alias("n_test"),
             "mae_s",
             "p1",
             "p2",

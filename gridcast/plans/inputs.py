@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +25,19 @@ from gridcast.sources import qualifying as QU
 from gridcast.sources.tables import Tables
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Keep a reused intermediate result in executor memory, spilling to disk.
+    Used for the entrant-level tables only (a few rows per plan entrant); a
+    lost executor's blocks are recomputed from lineage."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class ForecastInputs:
     def __init__(self, tables: Tables):
         self.tables = tables
         self.spark = tables.spark
+        self._features: dict[str, DataFrame] = {}
+        self._splits: dict[str, DataFrame] = {}
 
     @cached_property
     def plans(self) -> DataFrame:
@@ -46,7 +56,7 @@ class ForecastInputs:
 
     @cached_property
     def means(self) -> DataFrame:
-        return LA.driver_means(self.laps)
+        return keep(LA.driver_means(self.laps))
 
     @cached_property
     def drivers(self) -> DataFrame:
@@ -54,23 +64,23 @@ class ForecastInputs:
 
     @cached_property
     def entrants(self) -> DataFrame:
-        return QU.entrants(self.tables.qualifying, self.tables.driver_names)
+        return keep(QU.entrants(self.tables.qualifying, self.tables.driver_names))
 
     @cached_property
     def plan_rows(self) -> DataFrame:
-        return E.plan_entrants(self.plans, self.entrants)
+        return keep(E.plan_entrants(self.plans, self.entrants))
 
     @cached_property
     def lookups(self) -> DataFrame:
-        return LK.ingest_lookups(self.tables.driver_stats, self.tables.driver_teams)
+        return keep(LK.ingest_lookups(self.tables.driver_stats, self.tables.driver_teams))
 
     @cached_property
     def team_scores(self) -> DataFrame:
-        return LK.driver_team_score(self.tables.driver_teams, self.tables.team_points)
+        return keep(LK.driver_team_score(self.tables.driver_teams, self.tables.team_points))
 
     @cached_property
     def weather(self) -> DataFrame:
-        return FC.plan_weather(self.plans, self.tables.forecasts)
+        return keep(FC.plan_weather(self.plans, self.tables.forecasts))
 
     def unfilled(self, recipe: Recipe) -> DataFrame:
         return FT.unfilled_features(
@@ -86,16 +96,19 @@ class ForecastInputs:
         )
 
     def features(self, recipe: Recipe) -> DataFrame:
-        return FT.fill_features(self.unfilled(recipe), recipe)
+        if recipe.name not in self._features:
+            self._features[recipe.name] = keep(FT.fill_features(self.unfilled(recipe), recipe))
+        return self._features[recipe.name]
 
-    def split(self, recipe: Recipe, features: DataFrame | None = None) -> DataFrame:
+    def split(self, recipe: Recipe) -> DataFrame:
         """Labelled feature rows with ``is_test`` (``lap_number`` NULL except
         for lap-level recipes)."""
-        rows = self.features(recipe) if features is None else features
-        rows = rows.where(F.col("label").isNotNull())
-        if not recipe.lap_level:
-            rows = rows.withColumn("lap_number", F.lit(None).cast("int"))
-        return holdout_split(rows, self.plans, ["driver", "lap_number"])
+        if recipe.name not in self._splits:
+            rows = self.features(recipe).where(F.col("label").isNotNull())
+            if not recipe.lap_level:
+                rows = rows.withColumn("lap_number", F.lit(None).cast("int"))
+            self._splits[recipe.name] = keep(holdout_split(rows, self.plans, ["driver", "lap_number"]))
+        return self._splits[recipe.name]
 
     def all_splits(self) -> DataFrame:
         parts = [

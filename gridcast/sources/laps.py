@@ -20,10 +20,6 @@ from gridcast.functions import DURATION_MS, LAP_KEY, ms_to_seconds, trimmed
 from gridcast.schemas import LAP_STORE
 
 STORE_PARTITIONS = ["season", "round", "session"]
-# Each stored session is written by at most this many tasks, so one very large
-# session (an endurance race) is split across tasks instead of landing on one.
-WRITE_SPREAD = 8
-
 
 
 def version_rank(durations: list[str]) -> F.Column:
@@ -145,8 +141,11 @@ def scan_sessions(laps: DataFrame, races: DataFrame, matched: DataFrame) -> Data
 
 
 def _spread_for_write(rows: DataFrame) -> DataFrame:
-    salt = F.pmod(F.xxhash64("driver", "lap_number"), F.lit(WRITE_SPREAD))
-    return rows.repartition(*[F.col(c) for c in STORE_PARTITIONS], salt)
+    """Group rows by stored partition before writing.  The rebalance lets
+    adaptive execution split a very large session (an endurance race) over
+    several tasks and merge small sessions, so files stay near the target
+    size instead of one task per session or many tiny files."""
+    return rows.hint("rebalance", *STORE_PARTITIONS)
 
 
 def write_store(rows: DataFrame, path: str) -> None:
