@@ -81,7 +81,7 @@ def training_cells(train_rows: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _fit_group(recipe: Recipe):
+def _fit_group(recipe: Recipe, with_nodes: bool):
     feats = list(recipe.features)
     monotone = [int(recipe.monotone.get(f, 0)) for f in feats] if recipe.constrained else None
     l2 = CONSTRAINED_L2 if recipe.constrained else 0.0
@@ -118,7 +118,7 @@ def _fit_group(recipe: Recipe):
         )
         parts.append(pd.DataFrame({"kind": "importance", "feature": feats, "value": model.importances()}))
         nodes = []
-        for t, tree in enumerate(model.trees):
+        for t, tree in enumerate(model.trees if with_nodes else []):
             for i in range(len(tree.value)):
                 j = tree.feature[i]
                 nodes.append(
@@ -134,7 +134,8 @@ def _fit_group(recipe: Recipe):
                         "gain": tree.gain[i],
                     }
                 )
-        parts.append(pd.DataFrame(nodes))
+        if nodes:
+            parts.append(pd.DataFrame(nodes))
         out = pd.concat(parts, ignore_index=True)
         out["plan_id"] = plan_id
         for c in out_cols:
@@ -150,10 +151,13 @@ def _fit_group(recipe: Recipe):
     return run
 
 
-def fit_and_score(train_rows: DataFrame, score_rows: DataFrame, plans: DataFrame, recipe: Recipe) -> DataFrame:
+def fit_and_score(
+    train_rows: DataFrame, score_rows: DataFrame, plans: DataFrame, recipe: Recipe, with_nodes: bool = False
+) -> DataFrame:
     """Fit one ensemble per plan on ``train_rows`` and score ``score_rows``
     (``plan_id, driver`` and the recipe's features).  Returns the long model
-    output table."""
+    output table; the fitted trees themselves are included when
+    ``with_nodes`` is set."""
     feats = list(recipe.features)
     cells = training_cells(train_rows, recipe)
     settings = plans.select(
@@ -181,7 +185,13 @@ def fit_and_score(train_rows: DataFrame, score_rows: DataFrame, plans: DataFrame
         F.lit(None).cast("double").alias("_q"),
     )
     both = train_part.unionByName(score_part).join(settings, "plan_id")
-    return both.groupBy("plan_id").applyInPandas(_fit_group(recipe), MODEL_OUTPUT)
+    # The cells are tiny, so adaptive execution would pack every plan into one
+    # or two tasks and fit them one after another.  An explicit partition
+    # count (which it leaves alone) spreads plans over all task slots; the
+    # grouping below reuses this partitioning without another shuffle.
+    slots = max(both.sparkSession.sparkContext.defaultParallelism, 1)
+    both = both.repartition(slots, "plan_id")
+    return both.groupBy("plan_id").applyInPandas(_fit_group(recipe, with_nodes), MODEL_OUTPUT)
 
 
 def predictions(model_out: DataFrame) -> DataFrame:

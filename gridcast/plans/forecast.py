@@ -26,7 +26,7 @@ from gridcast.config import checkpoint_dir
 from gridcast.operators import diagnostics as D
 from gridcast.operators import models as M
 from gridcast.operators import ranking as R
-from gridcast.plans.inputs import ForecastInputs
+from gridcast.plans.inputs import ForecastInputs, keep
 from gridcast.plans.recipes import RECIPES, Recipe
 from gridcast.sources.laps import store_exists
 
@@ -130,7 +130,7 @@ class RecipeRun:
         preds = M.predictions(self.model_out)
         base = self.score_rows.select("plan_id", "race_id", "driver", *([self.recipe.tiebreak] if self.recipe.tiebreak else []))
         ranked = R.finishing_position(base.join(preds, ["plan_id", "driver"]), tiebreak=self.recipe.tiebreak)
-        return ranked.select("plan_id", "race_id", "driver", "predicted_lap_s", "position")
+        return keep(ranked.select("plan_id", "race_id", "driver", "predicted_lap_s", "position"))
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -148,9 +148,13 @@ class RecipeRun:
     def importances(self) -> DataFrame:
         return M.importances(self.model_out)
 
-    def scored_features(self) -> DataFrame:
+    @cached_property
+    def scored(self) -> DataFrame:
         preds = M.predictions(self.model_out)
-        return self.features.join(preds, ["plan_id", "driver"], "left")
+        return keep(self.features.join(preds, ["plan_id", "driver"], "left"))
+
+    def scored_features(self) -> DataFrame:
+        return self.scored
 
     def extra_outputs(self) -> dict[str, DataFrame]:
         out: dict[str, DataFrame] = {}
