@@ -11,7 +11,8 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.gridcast.warehouse"
 
@@ -32,6 +33,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Save ``df`` under the checkpoint directory and return it read back,
+    with its lineage cut.
+
+    A reliable checkpoint writes its rows in a second job after the first one
+    computes them, recomputing the input unless it is cached; the rows are
+    cached for that second job and released afterwards, so the plan runs
+    once.  The saved copy survives the loss of executors.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder for result tables written by the jobs."""
     root = spark.conf.get(WAREHOUSE_CONF, None)

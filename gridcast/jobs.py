@@ -259,10 +259,12 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 # -- models ------------------------------------------------------------------
 
 
-def _runs(i: ForecastInputs, constrained: bool | None = None):
-    for r in RECIPES.values():
-        if constrained is None or r.constrained == constrained:
-            yield FO.RecipeRun(i, r)
+def _runs(i: ForecastInputs, constrained: bool | None = None) -> list[FO.RecipeRun]:
+    """Runs of every recipe (or of the plain or constrained ones), fitted
+    together in one job."""
+    runs = [FO.RecipeRun(i, r) for r in RECIPES.values() if constrained is None or r.constrained == constrained]
+    FO.fit_runs(runs)
+    return runs
 
 
 def fit_per_race(spark: SparkSession, data_dir: str) -> DataFrame:

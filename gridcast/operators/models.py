@@ -81,10 +81,14 @@ def training_cells(train_rows: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _fit_group(recipe: Recipe, with_nodes: bool):
+def _model_spec(recipe: Recipe) -> tuple[list[str], list[int] | None, float]:
+    """Feature names, monotone signs and L2 leaf penalty of a recipe's model."""
     feats = list(recipe.features)
     monotone = [int(recipe.monotone.get(f, 0)) for f in feats] if recipe.constrained else None
-    l2 = CONSTRAINED_L2 if recipe.constrained else 0.0
+    return feats, monotone, CONSTRAINED_L2 if recipe.constrained else 0.0
+
+
+def _fit_group(specs: dict[str, tuple[list[str], list[int] | None, float]], with_nodes: bool):
     out_cols = [f.name for f in MODEL_OUTPUT.fields]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -93,9 +97,10 @@ def _fit_group(recipe: Recipe, with_nodes: bool):
             return pd.DataFrame(columns=out_cols)
         plan_id = int(pdf["plan_id"].iloc[0])
         first = pdf.iloc[0]
+        feats, monotone, l2 = specs[first["_recipe"]]
         depth = int(first["_depth"]) if pd.notna(first["_depth"]) else DEFAULT_DEPTH
         model = boosting.fit(
-            cells[feats].to_numpy(dtype=np.float64),
+            np.stack(cells["_x"].to_numpy()).astype(np.float64),
             cells["_w"].to_numpy(dtype=np.float64),
             cells["_s"].to_numpy(dtype=np.float64),
             cells["_q"].to_numpy(dtype=np.float64),
@@ -108,7 +113,7 @@ def _fit_group(recipe: Recipe, with_nodes: bool):
         parts = []
         score = pdf[pdf["_role"] == "score"]
         if not score.empty:
-            x = score[feats].to_numpy(dtype=np.float64)
+            x = np.stack(score["_x"].to_numpy()).astype(np.float64)
             missing = np.isnan(x).any(axis=1)
             pred = model.predict(np.nan_to_num(x))
             pred = np.where(missing, np.nan, pred)
@@ -151,26 +156,16 @@ def _fit_group(recipe: Recipe, with_nodes: bool):
     return run
 
 
-def fit_and_score(
-    train_rows: DataFrame, score_rows: DataFrame, plans: DataFrame, recipe: Recipe, with_nodes: bool = False
-) -> DataFrame:
-    """Fit one ensemble per plan on ``train_rows`` and score ``score_rows``
-    (``plan_id, driver`` and the recipe's features).  Returns the long model
-    output table; the fitted trees themselves are included when
-    ``with_nodes`` is set."""
+def _model_rows(recipe: Recipe, train_rows: DataFrame, score_rows: DataFrame) -> DataFrame:
+    """Training cells and scoring rows of one recipe in a recipe-independent
+    layout: the feature vector as one array column ``_x``."""
     feats = list(recipe.features)
     cells = training_cells(train_rows, recipe)
-    settings = plans.select(
-        "plan_id",
-        F.col("n_trees").alias("_trees"),
-        F.col("learning_rate").alias("_rate"),
-        F.col("max_depth").alias("_depth"),
-    )
     train_part = cells.select(
         "plan_id",
         F.lit("train").alias("_role"),
         F.lit(None).cast("string").alias("driver"),
-        *feats,
+        F.array(*feats).alias("_x"),
         "_w",
         "_s",
         "_q",
@@ -179,19 +174,51 @@ def fit_and_score(
         "plan_id",
         F.lit("score").alias("_role"),
         "driver",
-        *model_features(score_rows, recipe),
+        F.array(*model_features(score_rows, recipe)).alias("_x"),
         F.lit(None).cast("double").alias("_w"),
         F.lit(None).cast("double").alias("_s"),
         F.lit(None).cast("double").alias("_q"),
     )
-    both = train_part.unionByName(score_part).join(settings, "plan_id")
+    return train_part.unionByName(score_part).withColumn("_recipe", F.lit(recipe.name))
+
+
+def fit_and_score_recipes(
+    parts: list[tuple[Recipe, DataFrame, DataFrame]], plans: DataFrame, with_nodes: bool = False
+) -> DataFrame:
+    """Fit one ensemble per plan for several recipes in a single job.
+
+    ``parts`` holds ``(recipe, train_rows, score_rows)`` per recipe; the plans
+    of all recipes are fitted side by side in one ``applyInPandas`` stage, so
+    task slots stay busy across recipes.  Returns the long model output table;
+    the fitted trees themselves are included when ``with_nodes`` is set."""
+    rows = [_model_rows(recipe, train, score) for recipe, train, score in parts]
+    both = rows[0]
+    for r in rows[1:]:
+        both = both.unionByName(r)
+    settings = plans.select(
+        "plan_id",
+        F.col("n_trees").alias("_trees"),
+        F.col("learning_rate").alias("_rate"),
+        F.col("max_depth").alias("_depth"),
+    )
+    both = both.join(settings, "plan_id")
     # The cells are tiny, so adaptive execution would pack every plan into one
     # or two tasks and fit them one after another.  An explicit partition
-    # count (which it leaves alone) spreads plans over all task slots; the
+    # count (which it leaves alone) spreads plans over all task slots; three
+    # tasks per slot let the scheduler even out plans of unequal cost.  The
     # grouping below reuses this partitioning without another shuffle.
     slots = max(both.sparkSession.sparkContext.defaultParallelism, 1)
-    both = both.repartition(slots, "plan_id")
-    return both.groupBy("plan_id").applyInPandas(_fit_group(recipe, with_nodes), MODEL_OUTPUT)
+    both = both.repartition(3 * slots, "plan_id")
+    specs = {recipe.name: _model_spec(recipe) for recipe, _, _ in parts}
+    return both.groupBy("plan_id").applyInPandas(_fit_group(specs, with_nodes), MODEL_OUTPUT)
+
+
+def fit_and_score(
+    train_rows: DataFrame, score_rows: DataFrame, plans: DataFrame, recipe: Recipe, with_nodes: bool = False
+) -> DataFrame:
+    """Fit one ensemble per plan of ``recipe`` on ``train_rows`` and score
+    ``score_rows`` (``plan_id, driver`` and the recipe's features)."""
+    return fit_and_score_recipes([(recipe, train_rows, score_rows)], plans, with_nodes)
 
 
 def predictions(model_out: DataFrame) -> DataFrame:

@@ -6,23 +6,28 @@ For one recipe the plan is: feature table -> holdout split -> weighted cells
 model output is checkpointed once, because predictions, errors, importances
 and the other reports all read it.
 
+Several recipes are fitted together (:func:`fit_runs`): their training cells
+are laid out alike and every plan of every recipe is boosted in the same
+``applyInPandas`` stage, and each result table is written once for all of
+them.
+
 Result tables are written under one folder, partitioned by ``recipe`` and
 ``race_id``, with dynamic partition overwrite: rerunning a recipe replaces
-exactly its partitions.  The per-plan status rows of a recipe are written last
-and act as its commit marker, so :func:`forecast_all_plans` can resume after
-a stop without redoing or duplicating finished recipes.
+exactly its partitions.  The per-plan status rows are written last and act
+as the commit marker, so :func:`forecast_all_plans` can resume after a stop
+without redoing or duplicating finished recipes.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.config import checkpoint_dir
+from gridcast.config import cut_lineage
 from gridcast.operators import diagnostics as D
 from gridcast.operators import models as M
 from gridcast.operators import ranking as R
@@ -51,6 +56,8 @@ def _status(training_rows: F.Column) -> F.Column:
 class RecipeRun:
     inputs: ForecastInputs
     recipe: Recipe
+    # Model output shared with other runs fitted in the same job, if any.
+    fitted: DataFrame | None = field(default=None, repr=False)
 
     @cached_property
     def plans(self) -> DataFrame:
@@ -116,12 +123,17 @@ class RecipeRun:
             rows = self.features
         return rows.join(self.trainable, "plan_id", "left_semi")
 
+    def model_inputs(self) -> tuple[Recipe, DataFrame, DataFrame]:
+        """The recipe, its training rows (trainable plans, holdout removed)
+        and the rows to score."""
+        train = self.split.where(~F.col("is_test")).join(self.trainable, "plan_id", "left_semi")
+        return self.recipe, train, self.score_rows
+
     @cached_property
     def model_out(self) -> DataFrame:
-        train = self.split.where(~F.col("is_test")).join(self.trainable, "plan_id", "left_semi")
-        out = M.fit_and_score(train, self.score_rows, self.plans, self.recipe)
-        checkpoint_dir(out.sparkSession)
-        return out.checkpoint(eager=True)
+        if self.fitted is None:
+            fit_runs([self])
+        return self.fitted.join(self.plans.select("plan_id"), "plan_id", "left_semi")
 
     @cached_property
     def predictions(self) -> DataFrame:
@@ -181,23 +193,52 @@ class RecipeRun:
             out["pace_effect"] = rows.select("plan_id", "race_id", "driver", "clean_air_pace_s", "predicted_lap_s")
         return out
 
+    def result_tables(self) -> dict[str, DataFrame]:
+        return {"predictions": self.predictions, "metrics": self.metrics, **self.extra_outputs()}
+
     def write(self, out_dir: str) -> None:
         """Write every result table of this recipe, then its status rows."""
-        spark = self.inputs.spark
-        tables = {"predictions": self.predictions, "metrics": self.metrics, **self.extra_outputs()}
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            for name, df in tables.items():
-                (
-                    df.withColumn("recipe", F.lit(self.recipe.name))
-                    .write.mode("overwrite")
-                    .partitionBy("recipe", "race_id")
-                    .parquet(os.path.join(out_dir, name))
-                )
-            self.counts.write.mode("overwrite").partitionBy("recipe").parquet(os.path.join(out_dir, "status"))
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        write_runs([self], out_dir)
+
+
+def fit_runs(runs: list[RecipeRun]) -> DataFrame:
+    """Fit the plans of all ``runs`` in one job and hand each run the shared,
+    checkpointed model output (predictions, errors and reports all read it)."""
+    out = cut_lineage(M.fit_and_score_recipes([run.model_inputs() for run in runs], runs[0].inputs.plans))
+    for run in runs:
+        run.fitted = out
+    return out
+
+
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def write_runs(runs: list[RecipeRun], out_dir: str) -> None:
+    """Write each result table once for all ``runs`` (partitioned by recipe
+    and race), then the status rows of every run as the commit marker."""
+    spark = runs[0].inputs.spark
+    tables: dict[str, list[DataFrame]] = {}
+    for run in runs:
+        for name, df in run.result_tables().items():
+            tables.setdefault(name, []).append(df.withColumn("recipe", F.lit(run.recipe.name)))
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for name, parts in tables.items():
+            (
+                _union_all(parts)
+                .write.mode("overwrite")
+                .partitionBy("recipe", "race_id")
+                .parquet(os.path.join(out_dir, name))
+            )
+        status = _union_all([run.counts for run in runs])
+        status.write.mode("overwrite").partitionBy("recipe").parquet(os.path.join(out_dir, "status"))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
 def forecast(inputs: ForecastInputs, recipe: Recipe, out_dir: str | None = None) -> DataFrame:
@@ -209,26 +250,29 @@ def forecast(inputs: ForecastInputs, recipe: Recipe, out_dir: str | None = None)
     return run.predictions
 
 
-def _committed(inputs: ForecastInputs, out_dir: str, recipe: Recipe) -> bool:
+def pending_recipes(inputs: ForecastInputs, out_dir: str) -> list[Recipe]:
+    """Recipes with at least one plan whose status row is not yet written
+    under ``out_dir``, in recipe order."""
     spark = inputs.spark
+    plans = inputs.plans.select("recipe", "plan_id")
     status_path = os.path.join(out_dir, "status")
-    if not store_exists(spark, os.path.join(status_path, f"recipe={recipe.name}")):
-        return False
-    done = spark.read.parquet(status_path).where(F.col("recipe") == recipe.name).select("plan_id")
-    pending = inputs.plans.where(F.col("recipe") == recipe.name).join(done, "plan_id", "left_anti")
-    return pending.isEmpty()
+    if store_exists(spark, status_path):
+        done = spark.read.parquet(status_path).select("recipe", "plan_id")
+        plans = plans.join(done, ["recipe", "plan_id"], "left_anti")
+    names = {r["recipe"] for r in plans.select("recipe").distinct().collect()}
+    return [r for name, r in RECIPES.items() if name in names]
 
 
 def forecast_all_plans(inputs: ForecastInputs, out_dir: str) -> DataFrame:
     """Run every plan with its own recipe and settings, writing all result
     tables under ``out_dir``.  Recipes already committed there are skipped, so
     a rerun after a stop continues where it left off and never duplicates
-    rows.  Returns the prediction rows of all plans."""
-    present = {r["recipe"] for r in inputs.plans.select("recipe").distinct().collect()}
-    for name, recipe in RECIPES.items():
-        if name not in present or _committed(inputs, out_dir, recipe):
-            continue
-        RecipeRun(inputs, recipe).write(out_dir)
+    rows.  The pending recipes are fitted in one job and written together.
+    Returns the prediction rows of all plans."""
+    runs = [RecipeRun(inputs, recipe) for recipe in pending_recipes(inputs, out_dir)]
+    if runs:
+        fit_runs(runs)
+        write_runs(runs, out_dir)
     spark = inputs.spark
     pred_path = os.path.join(out_dir, "predictions")
     if not store_exists(spark, pred_path):
@@ -246,14 +290,12 @@ def forecast_all_plans(inputs: ForecastInputs, out_dir: str) -> DataFrame:
 
 
 def training_row_counts(inputs: ForecastInputs) -> DataFrame:
-    parts = [
-        RecipeRun(inputs, r).counts.select("plan_id", "recipe", "entrants", "training_rows", "status")
-        for r in RECIPES.values()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union_all(
+        [
+            RecipeRun(inputs, r).counts.select("plan_id", "recipe", "entrants", "training_rows", "status")
+            for r in RECIPES.values()
+        ]
+    )
 
 
 def read_results(spark, out_dir: str, name: str) -> DataFrame:

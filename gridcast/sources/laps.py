@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.config import cut_lineage
 from gridcast.functions import DURATION_MS, LAP_KEY, ms_to_seconds, trimmed
 from gridcast.schemas import LAP_STORE
 
@@ -230,7 +231,7 @@ def merge_laps(
         merged = latest_versions(stored.unionByName(incoming), _STORE_DURATIONS)
     # Materialise the merged partitions in the checkpoint folder so the write
     # below no longer reads the files it replaces.
-    merged = merged.checkpoint(eager=True)
+    merged = cut_lineage(merged)
     write_store(merged, store_path)
     return read_store(spark, store_path)
 
