@@ -216,7 +216,7 @@ def lap_quality_report(laps: DataFrame, races: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) over the input tables, stating what the lap
 # aggregates return.
 
-_COMPLETE = "lap_ms IS NOT NULL AND sector1_ms IS NOT NULL AND sector2_ms IS NOT NULL AND sector3_ms IS NOT NULL"
+COMPLETE_LAP_SQL = "lap_ms IS NOT NULL AND sector1_ms IS NOT NULL AND sector2_ms IS NOT NULL AND sector3_ms IS NOT NULL"
 
 DROP_UNTIMED_LAPS_SQL = (
     "WITH" + CURRENT_LAPS_SQL + """
@@ -231,7 +231,7 @@ SELECT race_id, driver, avg(sector1_ms) / 1000 AS sector1_s, avg(sector2_ms) / 1
        avg(sector3_ms) / 1000 AS sector3_s,
        avg(sector1_ms) / 1000 + avg(sector2_ms) / 1000 + avg(sector3_ms) / 1000 AS total_sector_s,
        avg(lap_ms) / 1000 AS mean_lap_s, count(*) AS n_laps
-FROM current_laps WHERE {_COMPLETE}
+FROM current_laps WHERE {COMPLETE_LAP_SQL}
 GROUP BY race_id, driver
 """
 )
@@ -247,7 +247,7 @@ GROUP BY race_id, driver
 
 DISTINCT_DRIVERS_SQL = (
     "WITH" + CURRENT_LAPS_SQL + f"""
-SELECT DISTINCT race_id, driver FROM current_laps WHERE {_COMPLETE}
+SELECT DISTINCT race_id, driver FROM current_laps WHERE {COMPLETE_LAP_SQL}
 """
 )
 
@@ -256,7 +256,7 @@ SEASON_DRIVER_PACE_SQL = (
 SELECT r.series, r.season, c.driver, count(DISTINCT c.race_id) AS races, count(*) AS laps,
        avg(c.lap_ms) / 1000 AS mean_lap_s, min(c.lap_ms) / 1000 AS best_lap_s
 FROM current_laps c JOIN races r ON c.race_id = r.race_id
-WHERE r."session" = 'R' AND {_COMPLETE.replace("lap_ms", "c.lap_ms").replace("sector", "c.sector")}
+WHERE r."session" = 'R' AND {COMPLETE_LAP_SQL.replace("lap_ms", "c.lap_ms").replace("sector", "c.sector")}
 GROUP BY r.series, r.season, c.driver
 """
 )
@@ -284,7 +284,7 @@ versions AS (
 ),
 cur AS (
     SELECT race_id, count(*) AS laps, count(*) FILTER (WHERE lap_ms IS NULL) AS untimed_laps,
-           count(*) FILTER (WHERE NOT ({_COMPLETE})) AS incomplete_laps,
+           count(*) FILTER (WHERE NOT ({COMPLETE_LAP_SQL})) AS incomplete_laps,
            count(DISTINCT driver) AS drivers
     FROM current_laps GROUP BY race_id
 )
