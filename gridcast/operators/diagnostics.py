@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators.entrants import PLAN_BASE_SQL
+from gridcast.operators.features import FEATURE_BASE_SQL
 from gridcast.operators.ranking import STAND_IN_SQL
 from gridcast.operators.split import test_size
+from gridcast.sources.forecasts import PLAN_WEATHER_SQL_CTE
 from gridcast.sources.lookups import LOOKUPS_SQL
 
 
@@ -157,3 +159,59 @@ SELECT s.plan_id, s.driver, l.clean_air_pace_s, s.predicted_lap_s
 FROM stand_in s LEFT JOIN lookups l ON s.race_id = l.race_id AND s.driver = l.driver
 """
 )
+
+TEAM_EFFECT_SQL = (
+    PLAN_BASE_SQL
+    + ","
+    + STAND_IN_SQL
+    + ","
+    + LOOKUPS_SQL
+    + ","
+    + PLAN_WEATHER_SQL_CTE
+    + """
+SELECT s.plan_id, s.driver, t.team_score,
+       power(CASE WHEN s.recipe = 'jeddah' AND w.rain_probability >= s.rain_threshold
+                  THEN s.quali_s * l.wet_factor ELSE s.quali_s END, 2) AS quali_adj_sq,
+       s.predicted_lap_s
+FROM stand_in s
+LEFT JOIN weather w ON w.plan_id = s.plan_id
+LEFT JOIN lookups l ON l.race_id = s.race_id AND l.driver = s.driver
+LEFT JOIN driver_team_scores t ON t.race_id = s.race_id AND t.driver = s.driver
+"""
+)
+
+# Columns of the jeddah feature table that are correlated pairwise.
+JEDDAH_CORRELATED = [
+    "quali_adj_sq",
+    "team_score",
+    "rain_probability",
+    "temperature_c",
+    "total_sector_s",
+    "season_pace_s",
+    "label",
+]
+
+_JEDDAH_PAIRS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT plan_id, '{a}' AS col_a, '{b}' AS col_b,
+       CASE WHEN count({a} + {b}) < 2
+              OR stddev_samp({a}) FILTER (WHERE {b} IS NOT NULL) = 0
+              OR stddev_samp({b}) FILTER (WHERE {a} IS NOT NULL) = 0 THEN NULL
+            ELSE corr({a}, {b}) END AS r
+FROM jeddah GROUP BY plan_id"""
+    for a in JEDDAH_CORRELATED
+    for b in JEDDAH_CORRELATED
+)
+
+CORRELATION_MATRIX_SQL = (
+    FEATURE_BASE_SQL
+    + """,
+jeddah AS (
+    SELECT plan_id, coalesce(quali_adj_sq, 0) AS quali_adj_sq, coalesce(team_score, 0) AS team_score,
+           coalesce(rain_probability, 0) AS rain_probability, coalesce(temperature_c, 0) AS temperature_c,
+           coalesce(total_sector_s, 0) AS total_sector_s, coalesce(season_pace_s, 0) AS season_pace_s, label
+    FROM unfilled WHERE recipe = 'jeddah'
+)
+"""
+    + _JEDDAH_PAIRS_SQL
+    + "\n"
+)

@@ -91,3 +91,17 @@ SELECT plan_id, position, driver, predicted_lap_s FROM (
 WHERE position <= 3
 """
 )
+
+# The prediction table written by the result writer and read back: the
+# finishing positions with each plan's race.
+WRITE_RESULTS_SQL = (
+    PLAN_BASE_SQL
+    + ","
+    + STAND_IN_SQL
+    + """
+SELECT plan_id, race_id, driver, predicted_lap_s,
+       CAST(row_number() OVER (PARTITION BY plan_id ORDER BY predicted_lap_s ASC NULLS LAST, driver) AS INTEGER)
+           AS position
+FROM stand_in
+"""
+)

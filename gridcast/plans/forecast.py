@@ -35,15 +35,7 @@ from gridcast.plans.inputs import ForecastInputs, keep
 from gridcast.plans.recipes import RECIPES, Recipe
 from gridcast.sources.laps import store_exists
 
-JEDDAH_CORRELATED = [
-    "quali_adj_sq",
-    "team_score",
-    "rain_probability",
-    "temperature_c",
-    "total_sector_s",
-    "season_pace_s",
-    "label",
-]
+JEDDAH_CORRELATED = D.JEDDAH_CORRELATED
 
 
 def _status(training_rows: F.Column) -> F.Column:
