@@ -75,9 +75,13 @@ def enable_scale_settings(spark: SparkSession) -> None:
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time, splits skewed join partitions, and lets dynamic partition overwrite
-    replace only the partitions a write touches.
+    replace only the partitions a write touches.  Cached intermediate tables
+    (a few rows per plan entrant) may be coalesced by adaptive execution as
+    well, so later unions over them do not schedule one task per shuffle
+    partition of each.
     """
     conf = spark.conf
+    conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")

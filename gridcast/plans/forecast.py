@@ -86,7 +86,7 @@ class RecipeRun:
             F.sum(F.col("is_test").cast("long")).alias("n_test"),
         )
         zero = F.lit(0).cast("long")
-        return (
+        return keep(
             self.plans.select("plan_id", "recipe")
             .join(per_plan, "plan_id", "left")
             .join(sizes, "plan_id", "left")
@@ -113,7 +113,7 @@ class RecipeRun:
             )
         else:
             rows = self.features
-        return rows.join(self.trainable, "plan_id", "left_semi")
+        return keep(rows.join(self.trainable, "plan_id", "left_semi"))
 
     def model_inputs(self) -> tuple[Recipe, DataFrame, DataFrame]:
         """The recipe, its training rows (trainable plans, holdout removed)
