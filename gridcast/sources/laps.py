@@ -178,9 +178,30 @@ def store_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def write_quarantine(rows: DataFrame, path: str) -> None:
-    """Append rejected rows, partitioned by the reason they were rejected."""
-    rows.write.mode("append").partitionBy("reason").parquet(path)
+def write_quarantine(rows: DataFrame, path: str, replace_all: bool = False) -> None:
+    """Write rejected rows partitioned by ``batch`` and ``reason``.
+
+    ``batch`` is a digest of the rejected rows themselves (their count and an
+    order-independent sum of row hashes), so replaying a batch after a
+    failure, or merging the same batch twice, overwrites its own partitions
+    instead of adding copies.  ``replace_all`` replaces the whole table (a
+    full ingest)."""
+    digest = rows.select(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("h"),
+    ).first()
+    if not replace_all and digest["n"] == 0:
+        return
+    tag = f"{digest['n']}-{int(digest['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+    tagged = rows.withColumn("batch", F.lit(tag))
+    writer = tagged.write.mode("overwrite").partitionBy("batch", "reason")
+    spark = rows.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static" if replace_all else "dynamic")
+    try:
+        writer.parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
 def ingest_laps(laps: DataFrame, races: DataFrame, store_path: str, quarantine_path: str | None = None) -> DataFrame:
@@ -192,9 +213,7 @@ def ingest_laps(laps: DataFrame, races: DataFrame, store_path: str, quarantine_p
     spark = laps.sparkSession
     tagged = tag_laps(laps, races)
     if quarantine_path:
-        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").partitionBy("reason").parquet(
-            quarantine_path
-        )
+        write_quarantine(tagged.where(F.col("reason").isNotNull()), quarantine_path, replace_all=True)
     rows = to_store_rows(latest_versions(tagged.where(F.col("reason").isNull()).drop("reason")))
     write_store(rows, store_path)
     return read_store(spark, store_path)

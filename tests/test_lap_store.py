@@ -114,6 +114,24 @@ def test_invalid_batch_rows_never_replace_stored_laps(spark, scratch_dir):
     assert [r["reason"] for r in q] == ["non_positive_duration"]
 
 
+def test_replayed_batch_does_not_duplicate_quarantine_rows(spark, scratch_dir):
+    races = _races(spark)
+    path = os.path.join(scratch_dir, "store")
+    quarantine = os.path.join(scratch_dir, "quarantine")
+    good = _laps(spark, [(1, "AAA", 1, 90000, 30000, 30000, 30000, "SOFT", _t(1), _t(2))])
+    L.ingest_laps(good, races, path, quarantine)
+    bad = _laps(spark, [(1, "AAA", 2, 80000, -1, 30000, 30000, "SOFT", _t(1), _t(30))])
+    other = _laps(spark, [(1, "BBB", 3, -5, 30000, 30000, 30000, "SOFT", _t(1), _t(31))])
+    for batch in (bad, bad, other, bad):
+        L.merge_laps(batch, races, path, quarantine)
+    q = spark.read.parquet(quarantine).collect()
+    assert sorted((r["driver"], r["lap_number"]) for r in q) == [("AAA", 2), ("BBB", 3)]
+    # A full ingest replaces the whole quarantine with its own rejects.
+    L.ingest_laps(good.unionByName(other), races, path, quarantine)
+    q = spark.read.parquet(quarantine).collect()
+    assert [(r["driver"], r["lap_number"]) for r in q] == [("BBB", 3)]
+
+
 def test_session_scan_by_name_ignores_case_and_spaces(spark):
     races = _races(spark)
     laps = _laps(spark, [(1, "AAA", 1, 90000, 30000, 30000, 30000, "SOFT", _t(1), _t(2))])
