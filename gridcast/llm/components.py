@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of rounds.  Minima are aggregated before they are joined back, so a
     node with very many links is neither gathered nor kept in one task.
     """
-    links = saved(_small_star(edges.where("a <> b")), "links")
+    links = saved(_small_star(saved(edges.where("a <> b"), "links")), "links")
     state = None
     while state != (state := _fingerprint(links)):
         links = saved(_small_star(_large_star(links)), "links")

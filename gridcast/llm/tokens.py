@@ -15,7 +15,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 600_000
+CACHED_PIECES = 400_000
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 #: A word of Western European letters, perhaps with a full stop or comma: the
 #: tokenizer's own splitting rule parts these in the same way.
