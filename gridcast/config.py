@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.gridcast.warehouse"
@@ -33,20 +35,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Save ``df`` under the checkpoint directory and return it read back,
-    with its lineage cut.
+def staged(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint directory and return
+    it read back.
 
-    A reliable checkpoint writes its rows in a second job after the first one
-    computes them, recomputing the input unless it is cached; the rows are
-    cached for that second job and released afterwards, so the plan runs
-    once.  The saved copy survives the loss of executors.
+    Later plans then start from a file scan: they stay small, nothing is kept
+    in executor memory, and the copy survives the loss of executors.
     """
-    checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "staged", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def at_once(jobs: Iterable[Callable[[], object]]) -> None:
+    """Run small Spark jobs that don't depend on each other side by side, so
+    that their stages fill the cluster together."""
+    with ThreadPoolExecutor(8) as pool:
+        for done in [pool.submit(job) for job in jobs]:
+            done.result()
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -75,11 +82,14 @@ def enable_scale_settings(spark: SparkSession) -> None:
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time, splits skewed join partitions, and lets dynamic partition overwrite
-    replace only the partitions a write touches.
+    replace only the partitions a write touches.  Grouping shuffles on all of
+    its keys, so that laps joined by race are then spread by lap and a race
+    with very many laps doesn't meet in one task.
     """
     conf = spark.conf
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    conf.set("spark.sql.requireAllClusterKeysForDistribution", "true")
     conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     conf.set("spark.sql.session.timeZone", "UTC")

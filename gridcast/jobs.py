@@ -147,8 +147,9 @@ def approx_driver_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- plan entrants -----------------------------------------------------------
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> ForecastInputs:
-    return ForecastInputs(Tables(spark, data_dir))
+def _inputs(spark: SparkSession, data_dir: str, stage: bool = False) -> ForecastInputs:
+    """Inputs of one lazy result, or with ``stage`` of a job over many recipes."""
+    return ForecastInputs(Tables(spark, data_dir), stage)
 
 
 def join_qualifying_laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +202,7 @@ def keep_drivers_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FO.training_row_counts(_inputs(spark, data_dir))
+    return FO.training_row_counts(_inputs(spark, data_dir, stage=True))
 
 
 # -- feature tables ----------------------------------------------------------
@@ -234,19 +235,19 @@ def _median_recipes(i: ForecastInputs):
 
 
 def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = _inputs(spark, data_dir)
+    i = _inputs(spark, data_dir, stage=True)
     parts = [FT.feature_medians(rows, r.features) for r, rows in _median_recipes(i)]
     return _union(parts)
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = _inputs(spark, data_dir)
+    i = _inputs(spark, data_dir, stage=True)
     parts = [FT.impute_median_long(rows, r.features) for r, rows in _median_recipes(i)]
     return _union(parts)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _inputs(spark, data_dir).all_splits()
+    return _inputs(spark, data_dir, stage=True).all_splits()
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -268,21 +269,21 @@ def _runs(i: ForecastInputs, constrained: bool | None = None) -> list[FO.RecipeR
 
 
 def fit_per_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per plan (plain boosting): train and test counts, final training error
-    and holdout error."""
-    i = _inputs(spark, data_dir)
-    parts = [run.metrics.select("plan_id", "n_train", "n_test", "train_mse", "mae_s") for run in _runs(i, False)]
+    """Per plan with two labelled rows or more: train and test counts, final
+    training error and holdout error."""
+    i = _inputs(spark, data_dir, stage=True)
+    parts = [run.metrics.select("plan_id", "n_train", "n_test", "train_mse", "mae_s") for run in _runs(i)]
     return _union(parts)
 
 
 def fit_monotone(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = _inputs(spark, data_dir)
+    i = _inputs(spark, data_dir, stage=True)
     parts = [M.predictions(run.model_out) for run in _runs(i, True)]
     return _union(parts)
 
 
 def predict_entrants(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = _inputs(spark, data_dir)
+    i = _inputs(spark, data_dir, stage=True)
     parts = []
     for run in _runs(i):
         preds = M.predictions(run.model_out)
@@ -291,17 +292,17 @@ def predict_entrants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = _inputs(spark, data_dir)
+    i = _inputs(spark, data_dir, stage=True)
     return _union([run.importances for run in _runs(i)])
 
 
 def boosting_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = _inputs(spark, data_dir)
+    i = _inputs(spark, data_dir, stage=True)
     return _union([M.training_curve(run.model_out) for run in _runs(i, False)])
 
 
 def best_stump_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = _inputs(spark, data_dir)
+    i = _inputs(spark, data_dir, stage=True)
     parts = []
     for r in RECIPES.values():
         plans = i.plans.where(F.col("recipe") == r.name)
@@ -311,7 +312,7 @@ def best_stump_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str, recipe_name: str = "australia") -> DataFrame:
     """One pooled MLlib model over every plan of a recipe; holdout error per plan."""
-    i = _inputs(spark, data_dir)
+    i = _inputs(spark, data_dir, stage=True)
     r = recipe(recipe_name)
     run = FO.RecipeRun(i, r)
     settings = run.plans.agg(
@@ -327,7 +328,13 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str, recipe_name: str = "au
         F.sum((~F.col("is_test")).cast("long")).alias("n_train"),
         F.sum(F.col("is_test").cast("long")).alias("n_test"),
     )
-    return counts.join(errors, "plan_id", "left").select("plan_id", "n_train", "n_test", "mae_s")
+    none = F.lit(0).cast("long")
+    return (
+        run.plans.select("plan_id")
+        .join(counts, "plan_id", "left")
+        .join(errors, "plan_id", "left")
+        .select("plan_id", F.coalesce("n_train", none).alias("n_train"), F.coalesce("n_test", none).alias("n_test"), "mae_s")
+    )
 
 
 # -- forecasts ---------------------------------------------------------------
@@ -335,7 +342,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str, recipe_name: str = "au
 
 def _forecast(name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        i = _inputs(spark, data_dir)
+        i = _inputs(spark, data_dir, stage=True)
         return FO.forecast(i, recipe(name), table_path(spark, data_dir, f"forecast_{name}"))
 
     job.__name__ = f"forecast_{name}"
@@ -355,11 +362,11 @@ forecast_abu_dhabi = _forecast("abu_dhabi")
 
 
 def forecast_all_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FO.forecast_all_plans(_inputs(spark, data_dir), table_path(spark, data_dir, "forecast_all_plans"))
+    return FO.forecast_all_plans(_inputs(spark, data_dir, stage=True), table_path(spark, data_dir, "forecast_all_plans"))
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FO.forecast_summary(_inputs(spark, data_dir), table_path(spark, data_dir, "forecast_all_plans"))
+    return FO.forecast_summary(_inputs(spark, data_dir, stage=True), table_path(spark, data_dir, "forecast_all_plans"))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

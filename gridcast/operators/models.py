@@ -38,6 +38,10 @@ from gridcast.plans.recipes import Recipe
 cloudpickle.register_pickle_by_value(boosting)
 
 DEFAULT_DEPTH = 3
+# Candidate thresholds of a feature in the pooled model: qualifying times of all
+# tracks share one feature, so it needs far more than MLlib's default of 32.
+POOLED_BINS = 1024
+PLANS_PER_TASK = 12
 # L2 leaf penalty of the constrained ensemble.
 CONSTRAINED_L2 = 1.0
 
@@ -204,11 +208,10 @@ def fit_and_score_recipes(
     both = both.join(settings, "plan_id")
     # The cells are tiny, so adaptive execution would pack every plan into one
     # or two tasks and fit them one after another.  An explicit partition
-    # count (which it leaves alone) spreads plans over all task slots; three
-    # tasks per slot let the scheduler even out plans of unequal cost.  The
-    # grouping below reuses this partitioning without another shuffle.
-    slots = max(both.sparkSession.sparkContext.defaultParallelism, 1)
-    both = both.repartition(3 * slots, "plan_id")
+    # count (which it leaves alone) spreads them in tasks of a few plans, however
+    # many executors have started.  The grouping below reuses this partitioning
+    # without another shuffle.
+    both = both.repartition(max(1, -(-plans.count() // PLANS_PER_TASK)), "plan_id")
     specs = {recipe.name: _model_spec(recipe) for recipe, _, _ in parts}
     return both.groupBy("plan_id").applyInPandas(_fit_group(specs, with_nodes), MODEL_OUTPUT)
 
@@ -237,28 +240,11 @@ def importances(model_out: DataFrame) -> DataFrame:
     )
 
 
-def tree_nodes(model_out: DataFrame) -> DataFrame:
-    return model_out.where(F.col("kind") == "node").select(
-        "plan_id", "tree", "node", "feature", "threshold", "left", "right", "value", "gain"
-    )
-
-
 def final_train_mse(model_out: DataFrame) -> DataFrame:
     curve = training_curve(model_out)
     return curve.groupBy("plan_id").agg(F.max_by("train_mse", "round").alias("train_mse"))
 
 
-def test_error(split_rows: DataFrame, preds: DataFrame) -> DataFrame:
-    """Per plan: exact train and test counts and the mean absolute error of
-    the predictions on the test rows (NULL without test rows)."""
-    scored = split_rows.join(preds, ["plan_id", "driver"], "left")
-    return scored.groupBy("plan_id").agg(
-        F.sum((~F.col("is_test")).cast("long")).alias("n_train"),
-        F.sum(F.col("is_test").cast("long")).alias("n_test"),
-        F.avg(F.when(F.col("is_test"), F.abs(F.col("label") - F.col("predicted_lap_s")))).alias("mae_s"),
-    )
-
-
 # ---------------------------------------------------------------------------
 # Best single split, computed entirely in Spark
 
@@ -337,7 +323,7 @@ def best_stump_split(rows: DataFrame, plans: DataFrame, recipe: Recipe) -> DataF
 # One pooled model over a large training table (MLlib)
 
 
-def fit_pooled(train_rows: DataFrame, recipe: Recipe, n_trees: int, learning_rate: float, max_depth: int, seed: int):
+def fit_pooled(train_rows: DataFrame, recipe: Recipe, n_trees: int, learning_rate: float, max_depth: int, seed: int, bins: int = POOLED_BINS):
     """Fit one MLlib gradient-boosted regressor over the cells of all plans'
     training rows.
 
@@ -362,6 +348,7 @@ def fit_pooled(train_rows: DataFrame, recipe: Recipe, n_trees: int, learning_rat
         maxIter=int(n_trees),
         stepSize=min(float(learning_rate) / 2.0, 1.0),
         maxDepth=int(max_depth),
+        maxBins=bins,
         seed=int(seed),
         lossType="squared",
     )

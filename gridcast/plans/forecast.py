@@ -3,7 +3,7 @@ result tables.
 
 For one recipe the plan is: feature table -> holdout split -> weighted cells
 -> per-plan boosting (``applyInPandas``) -> predictions -> positions.  The
-model output is checkpointed once, because predictions, errors, importances
+model output is saved once, because predictions, errors, importances
 and the other reports all read it.
 
 Several recipes are fitted together (:func:`fit_runs`): their training cells
@@ -12,31 +12,35 @@ are laid out alike and every plan of every recipe is boosted in the same
 them.
 
 Result tables are written under one folder, partitioned by ``recipe`` and
-``race_id``, with dynamic partition overwrite: rerunning a recipe replaces
-exactly its partitions.  The per-plan status rows are written last and act
-as the commit marker, so :func:`forecast_all_plans` can resume after a stop
-without redoing or duplicating finished recipes.
+``race_id``, with dynamic partition overwrite.  :func:`forecast_all_plans`
+works through the plans in groups of whole partitions and writes the status
+rows of a group last, as its commit marker.  A status row holds a fingerprint
+of the plan's settings and feature rows, so a rerun redoes only plans that a
+stop left out or whose settings or data have changed.
 """
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.config import cut_lineage
+from gridcast.config import at_once, staged
 from gridcast.operators import diagnostics as D
 from gridcast.operators import models as M
 from gridcast.operators import ranking as R
-from gridcast.plans.inputs import ForecastInputs, keep
+from gridcast.plans.inputs import ForecastInputs
 from gridcast.plans.recipes import RECIPES, Recipe
 from gridcast.sources.laps import store_exists
 
 JEDDAH_CORRELATED = D.JEDDAH_CORRELATED
 
+#: Plans whose results are committed together, about.
+GROUP_PLANS = 1000
+
 
 def _status(training_rows: F.Column) -> F.Column:
     return (
@@ -86,7 +90,7 @@ class RecipeRun:
             F.sum(F.col("is_test").cast("long")).alias("n_test"),
         )
         zero = F.lit(0).cast("long")
-        return keep(
+        return (
             self.plans.select("plan_id", "recipe")
             .join(per_plan, "plan_id", "left")
             .join(sizes, "plan_id", "left")
@@ -113,7 +117,7 @@ class RecipeRun:
             )
         else:
             rows = self.features
-        return keep(rows.join(self.trainable, "plan_id", "left_semi"))
+        return rows.join(self.trainable, "plan_id", "left_semi")
 
     def model_inputs(self) -> tuple[Recipe, DataFrame, DataFrame]:
         """The recipe, its training rows (trainable plans, holdout removed)
@@ -134,7 +138,7 @@ class RecipeRun:
         preds = M.predictions(self.model_out)
         base = self.score_rows.select("plan_id", "race_id", "driver", *([self.recipe.tiebreak] if self.recipe.tiebreak else []))
         ranked = R.finishing_position(base.join(preds, ["plan_id", "driver"]), tiebreak=self.recipe.tiebreak)
-        return keep(ranked.select("plan_id", "race_id", "driver", "predicted_lap_s", "position"))
+        return ranked.select("plan_id", "race_id", "driver", "predicted_lap_s", "position")
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -155,7 +159,7 @@ class RecipeRun:
     @cached_property
     def scored(self) -> DataFrame:
         preds = M.predictions(self.model_out)
-        return keep(self.features.join(preds, ["plan_id", "driver"], "left"))
+        return self.features.join(preds, ["plan_id", "driver"], "left")
 
     def scored_features(self) -> DataFrame:
         return self.scored
@@ -195,8 +199,9 @@ class RecipeRun:
 
 def fit_runs(runs: list[RecipeRun]) -> DataFrame:
     """Fit the plans of all ``runs`` in one job and hand each run the shared,
-    checkpointed model output (predictions, errors and reports all read it)."""
-    out = cut_lineage(M.fit_and_score_recipes([run.model_inputs() for run in runs], runs[0].inputs.plans))
+    saved model output (predictions, errors and reports all read it)."""
+    runs[0].inputs.prepare([run.recipe for run in runs])
+    out = staged(M.fit_and_score_recipes([run.model_inputs() for run in runs], runs[0].inputs.plans))
     for run in runs:
         run.fitted = out
     return out
@@ -209,7 +214,7 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def write_runs(runs: list[RecipeRun], out_dir: str) -> None:
+def write_runs(runs: list[RecipeRun], out_dir: str, fingerprints: DataFrame | None = None) -> None:
     """Write each result table once for all ``runs`` (partitioned by recipe
     and race), then the status rows of every run as the commit marker."""
     spark = runs[0].inputs.spark
@@ -220,15 +225,19 @@ def write_runs(runs: list[RecipeRun], out_dir: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        for name, parts in tables.items():
-            (
-                _union_all(parts)
-                .write.mode("overwrite")
-                .partitionBy("recipe", "race_id")
-                .parquet(os.path.join(out_dir, name))
-            )
-        status = _union_all([run.counts for run in runs])
-        status.write.mode("overwrite").partitionBy("recipe").parquet(os.path.join(out_dir, "status"))
+        at_once(
+            [
+                partial(
+                    _union_all(parts).write.mode("overwrite").partitionBy("recipe", "race_id").parquet,
+                    os.path.join(out_dir, name),
+                )
+                for name, parts in tables.items()
+            ]
+        )
+        if fingerprints is None:
+            fingerprints = plan_fingerprints(runs)
+        status = _union_all([run.counts for run in runs]).join(fingerprints, ["plan_id", "recipe"])
+        status.write.mode("overwrite").partitionBy("recipe", "race_id").parquet(os.path.join(out_dir, "status"))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -242,36 +251,60 @@ def forecast(inputs: ForecastInputs, recipe: Recipe, out_dir: str | None = None)
     return run.predictions
 
 
-def pending_recipes(inputs: ForecastInputs, out_dir: str) -> list[Recipe]:
-    """Recipes with at least one plan whose status row is not yet written
-    under ``out_dir``, in recipe order."""
-    spark = inputs.spark
-    plans = inputs.plans.select("recipe", "plan_id")
+def plan_fingerprints(runs: list[RecipeRun]) -> DataFrame:
+    """Per plan (plan_id, recipe, race_id): a digest of its settings and of all
+    rows that its forecast is made from."""
+    parts = []
+    for run in runs:
+        rows = run.features.select("plan_id", F.xxhash64(*run.features.columns).alias("h"))
+        if run.recipe.lap_level:
+            scored = run.inputs.plan_rows.join(run.plans.select("plan_id"), "plan_id", "left_semi")
+            rows = rows.unionByName(scored.select("plan_id", F.xxhash64("driver", "quali_s").alias("h")))
+        parts.append(rows)
+    data = _union_all(parts).groupBy("plan_id").agg(F.sum(F.col("h").cast("decimal(38,0)")).cast("string").alias("d"))
+    plans = runs[0].inputs.plans
+    settings = plans.select("plan_id", "recipe", "race_id", F.xxhash64(*plans.columns).alias("s"))
+    return settings.join(data, "plan_id", "left").select(
+        "plan_id", "recipe", "race_id", F.xxhash64("s", "d").alias("fingerprint")
+    )
+
+
+def pending_plans(fingerprints: DataFrame, out_dir: str) -> DataFrame:
+    """The fingerprints of all plans of every recipe and race in which some
+    plan has no result under ``out_dir`` or one of other settings or data."""
     status_path = os.path.join(out_dir, "status")
-    if store_exists(spark, status_path):
-        done = spark.read.parquet(status_path).select("recipe", "plan_id")
-        plans = plans.join(done, ["recipe", "plan_id"], "left_anti")
-    names = {r["recipe"] for r in plans.select("recipe").distinct().collect()}
-    return [r for name, r in RECIPES.items() if name in names]
+    spark = fingerprints.sparkSession
+    if not store_exists(spark, status_path):
+        return fingerprints
+    done = spark.read.parquet(status_path).select("plan_id", "recipe", "fingerprint")
+    stale = fingerprints.join(done, ["plan_id", "recipe", "fingerprint"], "left_anti").select("recipe", "race_id")
+    return fingerprints.join(stale.distinct(), ["recipe", "race_id"], "left_semi")
 
 
-def forecast_all_plans(inputs: ForecastInputs, out_dir: str) -> DataFrame:
+def forecast_all_plans(inputs: ForecastInputs, out_dir: str, group_plans: int = GROUP_PLANS) -> DataFrame:
     """Run every plan with its own recipe and settings, writing all result
-    tables under ``out_dir``.  Recipes already committed there are skipped, so
-    a rerun after a stop continues where it left off and never duplicates
-    rows.  The pending recipes are fitted in one job and written together.
-    Returns the prediction rows of all plans."""
-    runs = [RecipeRun(inputs, recipe) for recipe in pending_recipes(inputs, out_dir)]
-    if runs:
-        fit_runs(runs)
-        write_runs(runs, out_dir)
-    spark = inputs.spark
-    pred_path = os.path.join(out_dir, "predictions")
-    if not store_exists(spark, pred_path):
-        return spark.createDataFrame(
-            [], "plan_id bigint, race_id bigint, recipe string, driver string, predicted_lap_s double, position int"
-        )
-    return spark.read.parquet(pred_path).select(
+    tables under ``out_dir``, and return the prediction rows of the current
+    plans.
+
+    Plans are fitted and committed in groups of about ``group_plans``, so a
+    stop loses one group at most.  Results of plans that no longer exist stay
+    in the tables but aren't returned.
+    """
+    runs = [RecipeRun(inputs, recipe) for recipe in RECIPES.values()]
+    inputs.prepare(RECIPES.values())
+    fingerprints = staged(plan_fingerprints(runs))
+    pending = staged(pending_plans(fingerprints, out_dir))
+    groups = -(-pending.count() // group_plans)
+    group = F.pmod(F.xxhash64("recipe", "race_id"), F.lit(max(groups, 1)))
+    for number in range(groups):
+        chosen = pending.where(group == number)
+        names = {row["recipe"] for row in chosen.select("recipe").distinct().collect()}
+        if names:
+            part = inputs.restricted(staged(inputs.plans.join(chosen.select("plan_id"), "plan_id", "left_semi")))
+            some = [RecipeRun(part, recipe) for name, recipe in RECIPES.items() if name in names]
+            fit_runs(some)
+            write_runs(some, out_dir, chosen)
+    return current_results(inputs, out_dir, "predictions").select(
         "plan_id",
         F.col("race_id").cast("long").alias("race_id"),
         "recipe",
@@ -281,6 +314,17 @@ def forecast_all_plans(inputs: ForecastInputs, out_dir: str) -> DataFrame:
     )
 
 
+def current_results(inputs: ForecastInputs, out_dir: str, name: str) -> DataFrame:
+    """Result table ``name`` without the rows of plans that no longer exist or
+    have moved to another recipe or race."""
+    path = os.path.join(out_dir, name)
+    if not store_exists(inputs.spark, path):
+        columns = "plan_id bigint, race_id bigint, recipe string, driver string, predicted_lap_s double, position int"
+        return inputs.spark.createDataFrame([], columns)
+    rows = inputs.spark.read.parquet(path)
+    return rows.join(inputs.plans.select("plan_id", "recipe", "race_id"), ["plan_id", "recipe", "race_id"], "left_semi")
+
+
 def training_row_counts(inputs: ForecastInputs) -> DataFrame:
     return _union_all(
         [
@@ -290,19 +334,14 @@ def training_row_counts(inputs: ForecastInputs) -> DataFrame:
     )
 
 
-def read_results(spark, out_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, name))
-
-
 def forecast_summary(inputs: ForecastInputs, out_dir: str) -> DataFrame:
     """One report row per plan: status, weather, split sizes, holdout error
     and predicted podium, read from the forecast tables under ``out_dir``
     (running or resuming :func:`forecast_all_plans` first)."""
-    spark = inputs.spark
     forecast_all_plans(inputs, out_dir)
-    status = read_results(spark, out_dir, "status").select("plan_id", "recipe", "status", "n_train", "n_test")
-    metrics = read_results(spark, out_dir, "metrics").select("plan_id", "mae_s")
-    preds = read_results(spark, out_dir, "predictions").select("plan_id", "driver", "position")
+    status = current_results(inputs, out_dir, "status").select("plan_id", "recipe", "status", "n_train", "n_test")
+    metrics = current_results(inputs, out_dir, "metrics").select("plan_id", "mae_s")
+    preds = current_results(inputs, out_dir, "predictions").select("plan_id", "driver", "position")
     return (
         status.join(
             inputs.weather.select("plan_id", "rain_probability", "temperature_c", "weather_defaulted"), "plan_id", "left"

@@ -7,12 +7,13 @@ scores and the weather of every plan.  Recipe jobs take what they need.
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Iterable
+from functools import cached_property, partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.config import at_once, staged
 from gridcast.operators import entrants as E
 from gridcast.operators import features as FT
 from gridcast.operators import laps as LA
@@ -25,23 +26,43 @@ from gridcast.sources import qualifying as QU
 from gridcast.sources.tables import Tables
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """Keep a reused intermediate result in executor memory, spilling to disk.
-    Used for the entrant-level tables only (a few rows per plan entrant); a
-    lost executor's blocks are recomputed from lineage."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 class ForecastInputs:
-    def __init__(self, tables: Tables):
+    """``stage`` saves each shared table once, for jobs that read it many
+    times; without it everything stays one lazy plan.  ``plans`` restricts the
+    job to some forecast plans."""
+
+    def __init__(self, tables: Tables, stage: bool = True, plans: DataFrame | None = None):
         self.tables = tables
         self.spark = tables.spark
+        self.stage = stage
+        self._plans = plans
         self._features: dict[str, DataFrame] = {}
         self._splits: dict[str, DataFrame] = {}
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        return staged(df) if self.stage else df
+
+    def prepare(self, recipes: Iterable[Recipe]) -> None:
+        """Save the shared tables, then the features and splits of ``recipes``."""
+        shared = ("means", "entrants", "lookups", "team_scores", "weather")
+        at_once([partial(getattr, self, name) for name in shared])
+        at_once([partial(getattr, self, "plan_rows")])
+        at_once([partial(self.split, recipe) for recipe in recipes])
+
+    def restricted(self, plans: DataFrame) -> ForecastInputs:
+        """The same inputs for some of the plans, sharing the tables,
+        features and splits that are already there."""
+        part = ForecastInputs(self.tables, self.stage, plans)
+        for name in ("means", "entrants", "lookups", "team_scores", "weather"):
+            part.__dict__[name] = getattr(self, name)
+        chosen = plans.select("plan_id")
+        for mine, its in ((self._features, part._features), (self._splits, part._splits)):
+            its.update({name: rows.join(chosen, "plan_id", "left_semi") for name, rows in mine.items()})
+        return part
+
     @cached_property
     def plans(self) -> DataFrame:
-        return self.tables.forecast_plans
+        return self.tables.forecast_plans if self._plans is None else self._plans
 
     @cached_property
     def laps(self) -> DataFrame:
@@ -56,7 +77,7 @@ class ForecastInputs:
 
     @cached_property
     def means(self) -> DataFrame:
-        return keep(LA.driver_means(self.laps))
+        return self.keep(LA.driver_means(self.laps))
 
     @cached_property
     def drivers(self) -> DataFrame:
@@ -64,23 +85,23 @@ class ForecastInputs:
 
     @cached_property
     def entrants(self) -> DataFrame:
-        return keep(QU.entrants(self.tables.qualifying, self.tables.driver_names))
+        return self.keep(QU.entrants(self.tables.qualifying, self.tables.driver_names))
 
     @cached_property
     def plan_rows(self) -> DataFrame:
-        return keep(E.plan_entrants(self.plans, self.entrants))
+        return self.keep(E.plan_entrants(self.plans, self.entrants))
 
     @cached_property
     def lookups(self) -> DataFrame:
-        return keep(LK.ingest_lookups(self.tables.driver_stats, self.tables.driver_teams))
+        return self.keep(LK.ingest_lookups(self.tables.driver_stats, self.tables.driver_teams))
 
     @cached_property
     def team_scores(self) -> DataFrame:
-        return keep(LK.driver_team_score(self.tables.driver_teams, self.tables.team_points))
+        return self.keep(LK.driver_team_score(self.tables.driver_teams, self.tables.team_points))
 
     @cached_property
     def weather(self) -> DataFrame:
-        return keep(FC.plan_weather(self.plans, self.tables.forecasts))
+        return self.keep(FC.plan_weather(self.plans, self.tables.forecasts))
 
     def unfilled(self, recipe: Recipe) -> DataFrame:
         return FT.unfilled_features(
@@ -97,7 +118,7 @@ class ForecastInputs:
 
     def features(self, recipe: Recipe) -> DataFrame:
         if recipe.name not in self._features:
-            self._features[recipe.name] = keep(FT.fill_features(self.unfilled(recipe), recipe))
+            self._features[recipe.name] = self.keep(FT.fill_features(self.unfilled(recipe), recipe))
         return self._features[recipe.name]
 
     def split(self, recipe: Recipe) -> DataFrame:
@@ -107,7 +128,7 @@ class ForecastInputs:
             rows = self.features(recipe).where(F.col("label").isNotNull())
             if not recipe.lap_level:
                 rows = rows.withColumn("lap_number", F.lit(None).cast("int"))
-            self._splits[recipe.name] = keep(holdout_split(rows, self.plans, ["driver", "lap_number"]))
+            self._splits[recipe.name] = self.keep(holdout_split(rows, self.plans, ["driver", "lap_number"]))
         return self._splits[recipe.name]
 
     def all_splits(self) -> DataFrame:

@@ -13,10 +13,11 @@ rerun or a merge rewrites only the sessions it touches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.config import cut_lineage
 from gridcast.functions import DURATION_MS, LAP_KEY, ms_to_seconds, trimmed
 from gridcast.schemas import LAP_STORE
 
@@ -171,11 +172,15 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LAP_STORE).parquet(path).select(*cols)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def store_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path)
 
 
 def write_quarantine(rows: DataFrame, path: str, replace_all: bool = False) -> None:
@@ -238,6 +243,7 @@ def merge_laps(
     quarantine and never replace a stored row.
     """
     spark = batch.sparkSession
+    finish_pending(spark, store_path)
     tagged = tag_laps(batch, races)
     if quarantine_path:
         write_quarantine(tagged.where(F.col("reason").isNotNull()), quarantine_path)
@@ -248,13 +254,45 @@ def merge_laps(
         touched = incoming.select(*STORE_PARTITIONS).distinct()
         stored = read_store(spark, store_path).join(touched, STORE_PARTITIONS, "left_semi")
         merged = latest_versions(stored.unionByName(incoming), _STORE_DURATIONS)
-    # Materialise the merged partitions in the checkpoint folder so the write
-    # below no longer reads the files it replaces.
-    merged = cut_lineage(merged)
-    write_store(merged, store_path)
+    replace_sessions(merged, store_path)
     return read_store(spark, store_path)
 
 
+def _pending_folder(store_path: str) -> str:
+    return store_path.rstrip("/") + "_pending"
+
+
+def replace_sessions(rows: DataFrame, store_path: str) -> None:
+    """Replace the sessions of ``rows`` in the store, surviving a stop.
+
+    The rows are first saved beside the store, which also lets them be read
+    from the store itself.  Replacing a partition deletes its old files before
+    the new ones take their place; after a stop in between,
+    :func:`finish_pending` writes the saved copy again.  The copy is deleted
+    once the store has it.
+    """
+    spark = rows.sparkSession
+    copy = f"{_pending_folder(store_path)}/{uuid.uuid4().hex}"
+    rows.write.parquet(copy)
+    write_store(spark.read.schema(rows.schema).parquet(copy), store_path)
+    fs, path = _file_system(spark, copy)
+    fs.delete(path, True)
+
+
+def finish_pending(spark: SparkSession, store_path: str) -> None:
+    """Write copies that an earlier run saved completely but may not have put
+    in the store.  They are marked as applied and stay where they are."""
+    fs, folder = _file_system(spark, _pending_folder(store_path))
+    if not fs.exists(folder):
+        return
+    for status in fs.listStatus(folder):
+        copy = status.getPath().toString()
+        applied = _file_system(spark, f"{copy}/_APPLIED")[1]
+        if store_exists(spark, f"{copy}/_SUCCESS") and not fs.exists(applied):
+            write_store(spark.read.parquet(copy), store_path)
+            fs.create(applied).close()
+
+
 # Reference SQL (DuckDB) for the current laps, in the lap-store layout.  Other
 # reference queries start from this common table expression.
 CURRENT_LAPS_SQL = """

@@ -55,13 +55,6 @@ def ingest_lookups(driver_stats: DataFrame, driver_teams: DataFrame) -> DataFram
     return resolved_lookups(driver_stats, driver_teams).select(*DRIVER_KEY, *LOOKUP_COLUMNS)
 
 
-def lookup_conflicts(driver_stats: DataFrame, driver_teams: DataFrame) -> DataFrame:
-    """Keys whose repeated rows disagreed, with the columns concerned."""
-    return resolved_lookups(driver_stats, driver_teams).where(F.size("conflicts") > 0).select(
-        *DRIVER_KEY, "conflicts"
-    )
-
-
 def team_score(team_points: DataFrame) -> DataFrame:
     """Per race and team: points divided by the best team's points in that
     race's standings (all teams count, entrants or not); NULL when the best is 0.

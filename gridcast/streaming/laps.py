@@ -59,11 +59,15 @@ def stream_laps_to_store(
 
 def refresh_means(batch: DataFrame, races: DataFrame, store_path: str, means_path: str) -> None:
     """Recompute driver means of every race in the sessions ``batch`` touches
-    and replace those races' partitions of the means table."""
+    and replace those races' partitions of the means table.
+
+    A race without a complete lap gets one row without a driver, which replaces
+    its old means and which :func:`read_means` leaves out."""
     spark = batch.sparkSession
     touched = tag_laps(batch, races).where(F.col("reason").isNull()).select(*STORE_PARTITIONS).distinct()
     laps = read_store(spark, store_path).join(touched, STORE_PARTITIONS, "left_semi")
-    means = driver_means(laps)
+    races_touched = laps.select("race_id").distinct()
+    means = races_touched.join(driver_means(laps), "race_id", "left")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -97,7 +101,7 @@ def stream_driver_means(
 
 
 def read_means(spark: SparkSession, means_path: str) -> DataFrame:
-    df = spark.read.parquet(means_path)
+    df = spark.read.parquet(means_path).where(F.col("driver").isNotNull())
     return df.select(
         F.col("race_id").cast("long").alias("race_id"),
         "driver",

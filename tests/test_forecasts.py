@@ -88,8 +88,6 @@ def test_per_plan_fit_laws(spark, sf01, inputs):
     curve = jobs.boosting_training_curve(spark, sf01)
     var = {}
     for name, r in RECIPES.items():
-        if r.constrained:
-            continue
         split = FO.RecipeRun(inputs, r).split.where(~F.col("is_test"))
         if r.lap_level:
             split = split.where(F.col("quali_s").isNotNull())
@@ -135,16 +133,53 @@ def test_importances_sum_to_one_and_weather_gets_none(spark, sf01):
     assert all(abs(v - 1.0) < 1e-9 or v == 0.0 for v in per_plan.values())
 
 
-def test_forecast_all_plans_resumes_without_duplicates(spark, sf01, scratch_dir):
-    inputs = ForecastInputs(Tables(spark, sf01))
+def _status_files(out):
+    status = os.path.join(out, "status")
+    return {os.path.join(d, f) for d, _, files in os.walk(status) for f in files if f.startswith("part-")}
+
+
+def test_forecast_all_plans_resumes_after_a_stop(spark, sf01, scratch_dir, monkeypatch):
     out = os.path.join(scratch_dir, "forecasts")
-    first = FO.forecast_all_plans(inputs, out)
-    n = first.count()
-    again = FO.forecast_all_plans(ForecastInputs(Tables(spark, sf01)), out)
-    assert again.count() == n
-    assert again.select("plan_id", "driver").distinct().count() == n
-    status = spark.read.parquet(os.path.join(out, "status"))
-    assert status.count() == inputs.plans.count()
+    write_runs, commits = FO.write_runs, []
+
+    def stop_at_the_second(*args):
+        if commits:
+            raise InterruptedError
+        commits.append(1)
+        write_runs(*args)
+
+    monkeypatch.setattr(FO, "write_runs", stop_at_the_second)
+    with pytest.raises(InterruptedError):
+        FO.forecast_all_plans(ForecastInputs(Tables(spark, sf01)), out, group_plans=16)
+    monkeypatch.setattr(FO, "write_runs", write_runs)
+    committed = _status_files(out)
+    assert committed
+
+    inputs = ForecastInputs(Tables(spark, sf01))
+    result = FO.forecast_all_plans(inputs, out)
+    n = result.count()
+    assert result.select("plan_id", "driver").distinct().count() == n
+    assert FO.current_results(inputs, out, "status").count() == inputs.plans.count()
+    # Finished groups aren't written again.
+    finished = _status_files(out)
+    assert committed < finished
+
+    # A changed plan is redone with the plans of its race, a deleted one is left out.
+    plans = inputs.plans.orderBy("plan_id").collect()
+    changed, deleted = plans[1], plans[-1]
+    trees = F.when(F.col("plan_id") == changed["plan_id"], 1).otherwise(F.col("n_trees"))
+    edited = inputs.plans.where(F.col("plan_id") != deleted["plan_id"]).withColumn("n_trees", trees.cast("int"))
+    again = FO.forecast_all_plans(ForecastInputs(Tables(spark, sf01), plans=edited), out)
+    assert again.where(F.col("plan_id") == deleted["plan_id"]).count() == 0
+    rewritten = finished - _status_files(out)
+    assert rewritten and all(f"race_id={changed['race_id']}/" in f for f in rewritten)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_the_fit_of_all_recipes_has_a_small_plan(inputs):
+    runs = [FO.RecipeRun(inputs, r) for r in RECIPES.values()]
+    fit = M.fit_and_score_recipes([run.model_inputs() for run in runs], inputs.plans)
+    assert len(fit._jdf.queryExecution().toString()) < 3_000_000
 
 
 def test_feature_plans_stay_in_the_jvm(inputs):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridcast.schemas import LAPS, RACES
@@ -139,3 +141,36 @@ def test_session_scan_by_name_ignores_case_and_spaces(spark):
         got = L.scan_sessions(laps, races, L.sessions_by_name(races, 2024, name, "R")).collect()
         assert len(got) == 1
     assert L.scan_sessions(laps, races, L.sessions_by_name(races, 2024, "Test GP", "Q")).count() == 0
+
+
+def test_a_stop_between_delete_and_write_loses_no_laps(spark, sf001, scratch_dir, monkeypatch):
+    t = Tables(spark, sf001)
+    store = f"{scratch_dir}/store"
+    early, late = t.laps.where("lap_number % 2 = 0"), t.laps.where("lap_number % 2 = 1")
+    L.merge_laps(early, t.races, store)
+
+    def stop_after_the_delete(rows, path):
+        for session in os.listdir(path):
+            if session.startswith("season="):
+                os.rename(os.path.join(path, session), os.path.join(scratch_dir, f"gone-{session}"))
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(L, "write_store", stop_after_the_delete)
+        with pytest.raises(InterruptedError):
+            L.merge_laps(late, t.races, store)
+    restarted = L.merge_laps(late, t.races, store)
+    full = L.ingest_laps(t.laps, t.races, f"{scratch_dir}/full")
+    columns = full.columns
+    assert restarted.select(columns).exceptAll(full).count() == full.exceptAll(restarted.select(columns)).count() == 0
+
+
+def test_a_hot_race_is_deduplicated_by_lap(spark, sf001):
+    t = Tables(spark, sf001)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = L.current_laps(t.laps, t.races)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"hashpartitioning\(race_id#\d+L?, driver#\d+, lap_number#\d+", plan)
