@@ -141,17 +141,19 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
         .agg(F.floor(F.avg("taken")).alias("_taken"))
         .where("_taken > 0")
     )
-    same = docs["doc_id"].eqNullSafe(taken["_doc"]) & docs["source"].eqNullSafe(taken["_source"])
-    rows = docs.join(taken, same & (word_count(docs["text"]) == taken["_size"]))
+    # As one column, the documents' own names can't clash with the names here.
+    rows = docs.select(F.struct("*").alias("_row"))
+    same = F.col("_row.doc_id").eqNullSafe(F.col("_doc")) & F.col("_row.source").eqNullSafe(F.col("_source"))
+    rows = rows.join(taken, same & (word_count(F.col("_row.text")) == F.col("_size")))
     copies = F.transform(
         F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1),
         lambda i: F.least(F.col("_taken") - i * F.col("_size"), F.col("_size")),
     )
     rows = rows.withColumn("_words", F.explode(copies))
     # Each piece is a word with the white space before it.
-    pieces = F.split("text", rf"(?<!{SPACE})(?={SPACE})")
-    cut = F.array_join(F.slice(pieces, F.lit(1), F.col("_words").cast("int")), "")
-    rows = rows.withColumn("text", F.when(F.col("_words") == F.col("_size"), F.col("text")).otherwise(cut))
+    pieces = F.split("_row.text", rf"(?<!{SPACE})(?={SPACE})")
+    text = F.array_join(F.slice(pieces, F.lit(1), F.col("_words").cast("int")), "")
+    cut = F.col("_row").withField("text", text)
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_words") == F.col("_size"), F.col("n_chars")).otherwise(F.length("text")))
-    return rows.select(*docs.columns)
+        cut = cut.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    return rows.select(F.when(F.col("_words") == F.col("_size"), F.col("_row")).otherwise(cut).alias("_row")).select("_row.*")

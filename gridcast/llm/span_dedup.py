@@ -112,6 +112,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pa.array(kept, pa.string())
 
     joined = docs.join(removed, docs["doc_id"].eqNullSafe(removed["_doc"]), "left")
-    text = F.when(F.col("_removed").isNull(), docs["text"]).otherwise(cut(docs["text"], F.col("_removed")))
+    text = F.when(removed["_removed"].isNull(), docs["text"]).otherwise(cut(docs["text"], removed["_removed"]))
     others = [docs[c] if c != "text" else text.alias("text") for c in docs.columns]
-    return joined.select(*others, F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_removed"))
+    return joined.select(*others, F.coalesce(F.size(removed["_removed"]), F.lit(0)).cast("long").alias("n_removed"))

@@ -122,13 +122,15 @@ def fit(labelled: DataFrame, seed: int = 0) -> Model:
 
 
 def _fit_texts(grams: np.ndarray, top: np.ndarray, labels: np.ndarray) -> Model:
-    """Logistic regression of the label on the top words' log odds, by Newton steps."""
+    """Logistic regression of the label on the top words' log odds, by Newton
+    steps; a more toxic word never lowers the score."""
     inputs = np.concatenate([top, np.ones((len(top), 1))], 1)
     beta = np.zeros(TOP_WORDS + 1)
     for _ in range(25):
         p = 1 / (1 + np.exp(-inputs @ beta))
         curve = (inputs * (p * (1 - p))[:, None]).T @ inputs + 1e-2 * np.eye(len(beta))
         beta += np.linalg.solve(curve, inputs.T @ (labels - p) - 1e-2 * beta)
+        beta[:-1] = np.maximum(beta[:-1], 0)
     return Model(grams, beta[:-1], float(beta[-1]))
 
 
