@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gridcast.llm import words as w
 
 #: Labelled texts of each class that the model is fitted on, at most.
-TRAIN_TEXTS = 4000
+TRAIN_TEXTS = 1500
 BUCKETS_LOG2 = 17
 DIMENSIONS = 8
 NGRAMS = (3, 4, 5, 6)
