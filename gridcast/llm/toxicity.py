@@ -117,10 +117,19 @@ def fit(labelled: DataFrame, seed: int = 0) -> Model:
     seen = [np.bincount(pairs[labels[teach][pairs[:, 1]] == label, 0], minlength=len(once)) for label in (1, 0)]
     grams = np.zeros(1 << BUCKETS_LOG2, np.float32)
     if len(once):
-        grams = fit_words(w.subwords(data, words.starts[once], words.ends[once], NGRAMS, BUCKETS_LOG2), *seen, seed=seed)
+        grams = fit_words(_bags(data, words.starts[once], words.ends[once]), *seen, seed=seed)
     return _fit_texts(grams, evidence(texts.filter(pa.array(~teach)), grams), labels[~teach])
 
 
+def _bags(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> w.Subwords:
+    """The words' n-grams, hashed in slices to bound the memory it takes."""
+    cuts = range(0, len(starts), 20_000)
+    parts = [w.subwords(data, starts[i : i + 20_000], ends[i : i + 20_000], NGRAMS, BUCKETS_LOG2) for i in cuts]
+    sizes = np.concatenate([np.diff(part.first) for part in parts])
+    buckets = np.concatenate([part.buckets.astype(np.int32) for part in parts])
+    return w.Subwords(buckets, np.concatenate([[0], np.cumsum(sizes)]))
+
+
 def _fit_texts(grams: np.ndarray, top: np.ndarray, labels: np.ndarray) -> Model:
     """Logistic regression of the label on the top words' log odds, by Newton
     steps; a more toxic word never lowers the score."""
