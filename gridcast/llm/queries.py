@@ -74,7 +74,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     held_out = F.coalesce(_fold(5) == 0, F.lit(False))
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("toxic IS NOT NULL").where(~held_out)
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.fit(docs, labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs["text"], model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

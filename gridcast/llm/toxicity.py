@@ -94,19 +94,21 @@ def evidence(column: pa.Array, grams: np.ndarray) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros((0, TOP_WORDS))
 
 
-def fit(labelled: DataFrame, seed: int = 0) -> Model:
-    """Fit on ``labelled`` (doc_id, text, toxic): up to ``TRAIN_TEXTS`` texts of
-    each class, chosen by a hash of the doc_id.  Rows without a label are left
-    out; with no labelled text of one class every score is near that share."""
+def fit(docs: DataFrame, labels: DataFrame, seed: int = 0) -> Model:
+    """Fit on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id,
+    toxic) marks: up to ``TRAIN_TEXTS`` of each class, chosen by a hash of the
+    doc_id before any text is read.  Rows without a label are left out; with no
+    labelled text of one class every score is near that share.  Of texts that
+    share a doc_id the smallest counts."""
     order = F.xxhash64(F.lit(seed), "doc_id")
-    picked = [
-        labelled.where(F.col("toxic") == label).select("doc_id", "text").orderBy(order, "doc_id").limit(TRAIN_TEXTS).toArrow()
-        for label in (0, 1)
-    ]
-    texts = pa.concat_arrays([chunk for table in picked for chunk in table.column("text").chunks] or [pa.array([], pa.string())])
-    labels = np.repeat([0, 1], [table.num_rows for table in picked])
+    known = labels.select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
+    first, second = (known.where(F.col("toxic") == label).orderBy(order, "doc_id").limit(TRAIN_TEXTS) for label in (0, 1))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(first.union(second)), "doc_id")
+    table = chosen.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy("toxic", order, "doc_id").toArrow()
+    texts = pa.concat_arrays(table.column("text").chunks or [pa.array([], pa.string())])
+    truth = table.column("toxic").to_numpy().astype(np.int64)
     # Four fifths teach words, the others how words make a text toxic.
-    teach = np.arange(len(labels)) % 5 > 0
+    teach = np.arange(len(truth)) % 5 > 0
     data, offsets = w.text_bytes(texts.filter(pa.array(teach)))
     data = w.LOWER[data]
     words = find_words(data, offsets)
@@ -114,11 +116,11 @@ def fit(labelled: DataFrame, seed: int = 0) -> Model:
     hashes = w.hash_ranges(data, words.starts, words.ends)
     _, once, place = np.unique(hashes, return_index=True, return_inverse=True)
     pairs = np.unique(np.stack([place, rows], 1), axis=0)
-    seen = [np.bincount(pairs[labels[teach][pairs[:, 1]] == label, 0], minlength=len(once)) for label in (1, 0)]
+    seen = [np.bincount(pairs[truth[teach][pairs[:, 1]] == label, 0], minlength=len(once)) for label in (1, 0)]
     grams = np.zeros(1 << BUCKETS_LOG2, np.float32)
     if len(once):
         grams = fit_words(_bags(data, words.starts[once], words.ends[once]), *seen, seed=seed)
-    return _fit_texts(grams, evidence(texts.filter(pa.array(~teach)), grams), labels[~teach])
+    return _fit_texts(grams, evidence(texts.filter(pa.array(~teach)), grams), truth[~teach])
 
 
 def _bags(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> w.Subwords:

@@ -226,7 +226,7 @@ def test_learned_models_generalise(spark):
     model = language_id.fit(docs)
     found = new.select("doc_id", language_id.language(new["text"], model)["lang_pred"].alias("l")).collect()
     assert {r["doc_id"]: r["l"] for r in found} == {0: "aa", 1: "bb", 2: "aa", 3: "und", 4: "und"}
-    scores = {r[0]: r[1] for r in new.select("doc_id", toxicity.toxicity(new["text"], toxicity.fit(docs))).collect()}
+    scores = {r[0]: r[1] for r in new.select("doc_id", toxicity.toxicity(new["text"], toxicity.fit(docs, docs))).collect()}
     assert scores[2] > 0.5 > max(scores[0], scores[3], scores[4])
 
 
@@ -242,7 +242,7 @@ def test_empty_tables_give_no_rows(spark, no_docs, scratch_dir):
     assert token_store.read_tokens(spark, os.path.join(scratch_dir, "none")).count() == 0
     model = language_id.fit(no_docs)
     assert no_docs.select(language_id.language(no_docs["text"], model)).count() == 0
-    assert toxicity.fit(no_docs.withColumn("toxic", F.lit(1))).grams.any() is not None
+    assert toxicity.fit(no_docs, no_docs.withColumn("toxic", F.lit(1))).grams.any() is not None
 
 
 def test_stages_keep_the_columns(spark, docs):
