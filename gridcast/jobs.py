@@ -17,6 +17,7 @@ from gridcast.operators import entrants as E
 from gridcast.operators import features as FT
 from gridcast.operators import laps as LA
 from gridcast.operators import models as M
+from gridcast.operators import race_pace as P
 from gridcast.operators import ranking as R
 from gridcast.plans import forecast as FO
 from gridcast.plans.inputs import ForecastInputs
@@ -126,6 +127,18 @@ def driver_means_timed(spark: SparkSession, data_dir: str) -> DataFrame:
     return LA.driver_means_timed(_current(spark, data_dir))
 
 
+def race_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.race_classification(_current(spark, data_dir))
+
+
+def pace_delta_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.pace_delta_to_leader(_current(spark, data_dir))
+
+
+def lap_stint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.lap_stint_summary(_current(spark, data_dir), Tables(spark, data_dir).lap_status)
+
+
 def distinct_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return LA.distinct_drivers(_current(spark, data_dir))
 

@@ -17,13 +17,14 @@ from gridcast.sources.laps import CURRENT_LAPS_SQL, tag_laps, version_rank
 LAP_S = ["lap_s", "sector1_s", "sector2_s", "sector3_s"]
 
 
-def _ms(col: str) -> F.Column:
+def lap_ms(col: str) -> F.Column:
+    """A seconds column as integer milliseconds."""
     return F.round(F.col(col) * F.lit(1000)).cast("long")
 
 
-def _mean_seconds(col: str) -> F.Column:
+def mean_seconds(col: str) -> F.Column:
     """Mean of a seconds column, summed as integer milliseconds."""
-    return F.try_divide(F.sum(_ms(col)), F.count(F.col(col))) / F.lit(1000)
+    return F.try_divide(F.sum(lap_ms(col)), F.count(F.col(col))) / F.lit(1000)
 
 
 def complete(laps: DataFrame) -> DataFrame:
@@ -45,10 +46,10 @@ def driver_means(laps: DataFrame) -> DataFrame:
     complete laps, with the lap count.  The history features and label of most
     forecast recipes."""
     agg = complete(laps).groupBy(*DRIVER_KEY).agg(
-        _mean_seconds("sector1_s").alias("sector1_s"),
-        _mean_seconds("sector2_s").alias("sector2_s"),
-        _mean_seconds("sector3_s").alias("sector3_s"),
-        _mean_seconds("lap_s").alias("mean_lap_s"),
+        mean_seconds("sector1_s").alias("sector1_s"),
+        mean_seconds("sector2_s").alias("sector2_s"),
+        mean_seconds("sector3_s").alias("sector3_s"),
+        mean_seconds("lap_s").alias("mean_lap_s"),
         F.count(F.lit(1)).alias("n_laps"),
     )
     return agg.select(
@@ -69,11 +70,11 @@ def driver_means_timed(laps: DataFrame) -> DataFrame:
         timed(laps)
         .groupBy(*DRIVER_KEY)
         .agg(
-            _mean_seconds("lap_s").alias("mean_lap_s"),
+            mean_seconds("lap_s").alias("mean_lap_s"),
             F.count(F.lit(1)).alias("n_laps"),
-            _mean_seconds("sector1_s").alias("sector1_s"),
-            _mean_seconds("sector2_s").alias("sector2_s"),
-            _mean_seconds("sector3_s").alias("sector3_s"),
+            mean_seconds("sector1_s").alias("sector1_s"),
+            mean_seconds("sector2_s").alias("sector2_s"),
+            mean_seconds("sector3_s").alias("sector3_s"),
         )
     )
 
@@ -97,9 +98,9 @@ def season_driver_pace(laps: DataFrame, races: DataFrame) -> DataFrame:
         .join(race_info.select("race_id"), "race_id", "left_semi")
         .groupBy(*DRIVER_KEY)
         .agg(
-            F.sum(_ms("lap_s")).alias("sum_ms"),
+            F.sum(lap_ms("lap_s")).alias("sum_ms"),
             F.count(F.lit(1)).alias("n"),
-            F.min(_ms("lap_s")).alias("best_ms"),
+            F.min(lap_ms("lap_s")).alias("best_ms"),
         )
     )
     return (

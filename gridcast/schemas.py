@@ -48,6 +48,15 @@ LAPS = _schema(
     ("received_at", TimestampType(), True),
 )
 
+LAP_STATUS = _schema(
+    ("race_id", LongType(), True),
+    ("driver", StringType(), True),
+    ("lap_number", IntegerType(), True),
+    ("pit_in", TimestampType(), True),
+    ("pit_out", TimestampType(), True),
+    ("track_status", StringType(), True),
+)
+
 QUALIFYING = _schema(
     ("race_id", LongType(), True),
     ("driver", StringType(), True),
@@ -106,6 +115,7 @@ FORECAST_PLANS = _schema(
 INPUT_SCHEMAS: dict[str, StructType] = {
     "races": RACES,
     "laps": LAPS,
+    "lap_status": LAP_STATUS,
     "qualifying": QUALIFYING,
     "driver_names": DRIVER_NAMES,
     "driver_stats": DRIVER_STATS,

@@ -28,10 +28,11 @@ def version_rank(durations: list[str]) -> F.Column:
     """Sort key of competing versions of one lap; the smallest wins.
 
     Latest ``received_at`` first, then the smallest of each duration in turn,
-    missing durations last.
+    missing durations last.  Versions that still tie are told apart by compound
+    and end of lap, so that every run keeps the same one.
     """
     parts = [F.col("received_at").isNull(), -F.unix_micros("received_at")]
-    for name in durations:
+    for name in [*durations, "compound", "lap_end"]:
         parts += [F.col(name).isNull(), F.col(name)]
     return F.struct(*parts)
 
@@ -309,7 +310,8 @@ current_laps AS (
     QUALIFY row_number() OVER (
         PARTITION BY l.race_id, l.driver, l.lap_number
         ORDER BY l.received_at DESC, l.lap_ms ASC NULLS LAST, l.sector1_ms ASC NULLS LAST,
-                 l.sector2_ms ASC NULLS LAST, l.sector3_ms ASC NULLS LAST) = 1
+                 l.sector2_ms ASC NULLS LAST, l.sector3_ms ASC NULLS LAST,
+                 l.compound ASC NULLS LAST, l.lap_end ASC NULLS LAST) = 1
 )"""
 
 SCAN_SESSION_BY_ROUND_SQL = (

@@ -11,6 +11,7 @@ import pandas as pd
 TABLES = [
     "races",
     "laps",
+    "lap_status",
     "qualifying",
     "driver_names",
     "driver_stats",
@@ -45,6 +46,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v + 0.0
+    if isinstance(v, pd.Timestamp) and v.tz:
+        return v.tz_convert("UTC").tz_localize(None)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
