@@ -3,6 +3,11 @@
 Every run of consecutive sentences that is long enough is hashed, wherever it
 starts.  Runs with equal hashes are the same passage; the first one, by doc_id
 and place, stays, and the sentences that any other one covers are removed.
+
+Longer sentences are divided at places that only the words around them decide,
+so a passage is divided alike in every document, even if it starts and ends in
+mid-sentence.  Any passage of ``RUN_WORDS + 2 * SENTENCE_WORDS - 1`` words or
+more holds a whole run; fewer than ``2 * SENTENCE_WORDS`` words may stay at either end.
 """
 
 from __future__ import annotations
@@ -19,15 +24,37 @@ from gridcast.llm.storage import saved
 
 #: A run has at least two sentences and this many words.
 RUN_WORDS = 25
-#: A sentence without an end is divided after this many words.
-SENTENCE_WORDS = 20
+#: Sentences are divided so that none has more words.
+SENTENCE_WORDS = 8
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?")] = True
 
 
-def find_sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[w.Words, np.ndarray, np.ndarray]:
-    """The words, the first word of each sentence (with the total last), and the
-    first sentence of each row (with the total last)."""
+def _slide(best: np.ufunc, values: np.ndarray, k: int) -> np.ndarray:
+    """``best`` (minimum or maximum) of each run of ``k`` consecutive values."""
+    span = 1
+    while span < k:
+        step = min(span, k - span)
+        values = best(values[:-step], values[step:])
+        span += step
+    return values
+
+
+def divide(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """``begins`` and the words with the lowest hash of any ``SENTENCE_WORDS``
+    consecutive words that no sentence begins within."""
+    k = SENTENCE_WORDS
+    if len(hashes) < k:
+        return begins
+    so_far = np.cumsum(begins)
+    lowest = np.where(so_far[k - 1 :] == so_far[: len(so_far) - k + 1], _slide(np.minimum, hashes, k), np.uint64(0))
+    edge = np.zeros(k - 1, np.uint64)
+    return begins | (_slide(np.maximum, np.concatenate([edge, lowest, edge]), k) == hashes)
+
+
+def find_sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[w.Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words, their hashes, the first word of each sentence (with the total
+    last), and the first sentence of each row (with the total last)."""
     words = w.find_words(data, offsets, w.NON_SPACE)
     n = len(words.starts)
     lines = np.concatenate([[0], np.cumsum(data == 10)])
@@ -36,21 +63,21 @@ def find_sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[w.Words, np.n
     begins = np.ones(n, bool)
     begins[1:] = ends[:-1]
     begins[words.first[:-1][words.counts() > 0]] = True
-    since = np.arange(n) - np.maximum.accumulate(np.where(begins, np.arange(n), 0))
-    first = np.concatenate([np.flatnonzero(since % SENTENCE_WORDS == 0), [n]])
-    return words, first, np.searchsorted(first[:-1], words.first)
+    hashes = w.hash_ranges(data, words.starts, words.ends)
+    first = np.concatenate([np.flatnonzero(divide(hashes, begins)), [n]])
+    return words, hashes, first, np.searchsorted(first[:-1], words.first)
 
 
 def hash_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, first sentence (within the row), number of sentences and hash of
     each shortest run of sentences that is long enough."""
     data = w.LOWER[data]
-    words, first, rows = find_sentences(data, offsets)
+    words, hashes, first, rows = find_sentences(data, offsets)
     n = len(first) - 1
     if not n:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
     place = (np.arange(len(words.starts)) - np.repeat(first[:-1], np.diff(first))).astype(np.uint64)
-    sentences = np.add.reduceat(w.mix(w.hash_ranges(data, words.starts, words.ends) + w.mix(place)), first[:-1])
+    sentences = np.add.reduceat(w.mix(hashes + w.mix(place)), first[:-1])
     start = np.arange(n)
     stop = np.maximum(np.searchsorted(first, first[:-1] + RUN_WORDS), start + 2)
     row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
@@ -77,7 +104,7 @@ def repeated_sentences(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n", "run"])
 
     spans = docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(scan, "doc_id BIGINT, start BIGINT, n BIGINT, run BIGINT")
-    spans = saved(spans, "sentence-spans")
+    # Hashing the texts again for the join takes less than storing all spans.
     firsts = spans.groupBy("run").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("times"))
     firsts = saved(firsts.where("times > 1").select("run", "first"), "repeated-spans")
     again = spans.join(firsts, "run").where(~F.struct("doc_id", "start").eqNullSafe(F.col("first")))
@@ -104,7 +131,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 continue
             raw = text.encode()
             data = np.frombuffer(raw, np.uint8)
-            words, first, _ = find_sentences(w.LOWER[data], np.array([0, len(data)]))
+            words, _, first, _ = find_sentences(w.LOWER[data], np.array([0, len(data)]))
             starts = [*words.starts[first[:-1]].tolist(), len(raw)]
             gone = set(gone)
             parts = [raw[: starts[0]], *(raw[a:b] for i, (a, b) in enumerate(zip(starts, starts[1:])) if i not in gone)]

@@ -196,6 +196,23 @@ def test_repeated_passages_stay_once(spark):
     assert rows == {0: (own[0], 0), 1: (texts[1], 0), 2: (own[2], 10), 3: (None, 0), 4: ("", 0)}
 
 
+def test_passages_within_long_sentences_are_found():
+    """Made-up words without any sentence end; each passage stands at another place of two texts."""
+    rng = random.Random(8)
+    for case in range(200):
+        passage, *rest = ([f"w{rng.randrange(5000)}" for _ in range(n)] for n in (rng.randint(51, 80), *rng.choices(range(40), k=4)))
+        texts = [" ".join([*rest[i], *passage, *rest[i + 1]]) for i in (0, 2)]
+        offsets = np.cumsum([0, *map(len, texts)])
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        row, start, n, runs = span_dedup.hash_spans(data, offsets)
+        _, _, first, rows = span_dedup.find_sentences(data, offsets)
+        again = (row == 1) & np.isin(runs, runs[row == 0])
+        gone = {i for a, k in zip(start[again], n[again]) for i in range(first[rows[1] + a], first[rows[1] + a + k])}
+        begin = len(texts[0].split()) + len(rest[2])
+        inside = gone & set(range(begin, begin + len(passage)))
+        assert gone == inside and len(inside) >= 25, case
+
+
 def test_quality_counts_equal_plain_python(docs):
     rows = quality.judge(docs.where("doc_id IS NOT NULL")).collect()
     texts = {row[0]: row[1] for row in made_up_texts()}
