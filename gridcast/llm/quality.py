@@ -36,7 +36,8 @@ MAX_REPEATED = 0.2
 MIN_WORDS_FOR_CLASSES = 30
 MIN_WORDS_FOR_COMMON = 60
 MAX_CLASS_DISTANCE = 0.25
-#: In parts of the distance of a text without any common word.
+#: For the shortest texts compared, in parts of the distance of a text without
+#: any common word.
 MAX_WORD_DISTANCE = 0.95
 
 VERDICT = (
@@ -129,6 +130,17 @@ def distance(histograms: np.ndarray, references: np.ndarray) -> np.ndarray:
     return nearest
 
 
+def word_limit(n_words: np.ndarray) -> np.ndarray:
+    """The largest common-word distance of prose, in parts of the distance of a
+    text without any common word.
+
+    A long text must be nearer to a reference than to having no common words:
+    one half.  What shorter ones may have beyond that is for the noise of the
+    histogram, which shrinks with the square root of the number of words.
+    """
+    return 0.5 + (MAX_WORD_DISTANCE - 0.5) * np.sqrt(MIN_WORDS_FOR_COMMON / np.maximum(n_words, MIN_WORDS_FOR_COMMON))
+
+
 def learn_references(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Sum the histograms of all texts that pass the base rules, by language.
 
@@ -188,7 +200,7 @@ def quality(text: Column, references: tuple[np.ndarray, np.ndarray]) -> Column:
                 (MIN_WORDS_FOR_COMMON, common, word_references),
             )
         ]
-        kept = ~failed & (far[0] <= MAX_CLASS_DISTANCE) & (far[1] <= MAX_WORD_DISTANCE * no_common_words)
+        kept = ~failed & (far[0] <= MAX_CLASS_DISTANCE) & (far[1] <= word_limit(n) * no_common_words)
         values = [*counts.values(), failed, *far, kept]
         return pa.StructArray.from_arrays([pa.array(v) for v in values], [part.split()[0] for part in VERDICT.split(", ")])
 

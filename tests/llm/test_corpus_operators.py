@@ -226,6 +226,19 @@ def test_quality_counts_equal_plain_python(docs):
         assert row["base_failed"] == (len(words) < 10 or 100 * len(covered) > 20 * len(words))
 
 
+def test_long_texts_need_more_than_a_few_common_words(spark):
+    """Made-up prose with every third word a common one, and junk with one in thirty."""
+    rng = random.Random(4)
+    common = quality.COMMON_WORDS["en"].split()
+
+    def text(n, every):
+        return " ".join(rng.choice(common) if i % every == 0 else "".join(rng.choices("abcdefghij", k=6)) for i in range(n))
+
+    rows = [(i, text(n, 3), "en") for i, n in enumerate([60, 100, 300, 2000] * 20)] + [(100 + i, text(n, 30), "en") for i, n in enumerate([400, 900, 2000])]
+    kept = {r["doc_id"]: r["kept"] for r in quality.judge(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")).collect()}
+    assert kept == {i: i < 100 for i, _, _ in rows}
+
+
 def test_learned_models_generalise(spark):
     """Two invented languages, and texts with an invented insult in new spellings."""
     rng = random.Random(5)
