@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm import words as w
+from gridcast.llm.storage import saved
 
 #: Labelled texts of each class that the model is fitted on, at most.
-TRAIN_TEXTS = 1500
+TRAIN_TEXTS = 4000
 BUCKETS_LOG2 = 17
 DIMENSIONS = 8
 NGRAMS = (3, 4, 5, 6)
@@ -100,27 +101,49 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 0) -> Model:
     doc_id before any text is read.  Rows without a label are left out; with no
     labelled text of one class every score is near that share.  Of texts that
     share a doc_id the smallest counts."""
+    w.bound_batches(docs.sparkSession)
     order = F.xxhash64(F.lit(seed), "doc_id")
     known = labels.select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
     first, second = (known.where(F.col("toxic") == label).orderBy(order, "doc_id").limit(TRAIN_TEXTS) for label in (0, 1))
-    chosen = docs.select("doc_id", "text").join(F.broadcast(first.union(second)), "doc_id")
-    table = chosen.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy("toxic", order, "doc_id").toArrow()
-    texts = pa.concat_arrays(table.column("text").chunks or [pa.array([], pa.string())])
-    truth = table.column("toxic").to_numpy().astype(np.int64)
+    marks = first.union(second).orderBy("toxic", order, "doc_id").toArrow()
     # Four fifths teach words, the others how words make a text toxic.
-    teach = np.arange(len(truth)) % 5 > 0
-    data, offsets = w.text_bytes(texts.filter(pa.array(teach)))
-    data = w.LOWER[data]
-    words = find_words(data, offsets)
-    rows = np.repeat(np.arange(len(offsets) - 1), words.counts())
-    hashes = w.hash_ranges(data, words.starts, words.ends)
-    _, once, place = np.unique(hashes, return_index=True, return_inverse=True)
-    pairs = np.unique(np.stack([place, rows], 1), axis=0)
-    seen = [np.bincount(pairs[truth[teach][pairs[:, 1]] == label, 0], minlength=len(once)) for label in (1, 0)]
+    marks = docs.sparkSession.createDataFrame(marks.append_column("teach", pa.array(np.arange(len(marks)) % 5 > 0)))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id").groupBy("doc_id", "toxic", "teach").agg(F.min("text").alias("text"))
+    texts = saved(chosen.select(F.col("toxic").cast("long").alias("toxic"), "text", "teach"), "labelled-texts")
+    counts = texts.where("teach").select("toxic", "text").mapInArrow(_count_words, "word STRING, toxic BIGINT, clean BIGINT")
+    seen = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow().sort_by("word")
     grams = np.zeros(1 << BUCKETS_LOG2, np.float32)
-    if len(once):
-        grams = fit_words(_bags(data, words.starts[once], words.ends[once]), *seen, seed=seed)
-    return _fit_texts(grams, evidence(texts.filter(pa.array(~teach)), grams), truth[~teach])
+    if len(seen):
+        data, offsets = w.text_bytes(seen.column("word").combine_chunks())
+        grams = fit_words(_bags(data, offsets[:-1], offsets[1:]), seen["toxic"].to_numpy(), seen["clean"].to_numpy(), seed=seed)
+
+    def find_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(0), *map(pa.array, evidence(batch.column(1), grams).T)]
+            yield pa.RecordBatch.from_arrays(columns, ["toxic", *tops])
+
+    tops = [f"top{k}" for k in range(TOP_WORDS)]
+    rest = texts.where("NOT teach").select("toxic", "text")
+    found = rest.mapInArrow(find_evidence, ", ".join(["toxic BIGINT", *(f"{top} DOUBLE" for top in tops)])).toArrow()
+    return _fit_texts(grams, np.stack([found[top].to_numpy() for top in tops], 1), found["toxic"].to_numpy())
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of (toxic, text) rows, and how many toxic and clean
+    texts have each; a word can come once for each block of texts."""
+    for batch in batches:
+        truth = batch.column(0).to_numpy()
+        for begin, _, data, offsets in w.blocks(batch.column(1)):
+            data = w.LOWER[data]
+            words = find_words(data, offsets)
+            rows = np.repeat(np.arange(begin, begin + len(offsets) - 1), words.counts())
+            hashes = w.hash_ranges(data, words.starts, words.ends)
+            _, once, place = np.unique(hashes, return_index=True, return_inverse=True)
+            pairs = np.unique(np.stack([place, rows], 1), axis=0)
+            seen = [np.bincount(pairs[truth[pairs[:, 1]] == label, 0], minlength=len(once)) for label in (1, 0)]
+            raw = data.tobytes()
+            found = pa.array([raw[a:b].decode() for a, b in zip(words.starts[once], words.ends[once])], pa.string())
+            yield pa.RecordBatch.from_arrays([found, *map(pa.array, seen)], ["word", "toxic", "clean"])
 
 
 def _bags(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> w.Subwords:

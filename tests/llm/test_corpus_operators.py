@@ -239,6 +239,15 @@ def test_long_texts_need_more_than_a_few_common_words(spark):
     assert kept == {i: i < 100 for i, _, _ in rows}
 
 
+def test_toxicity_learns_from_every_chosen_text(spark, monkeypatch):
+    """4000 made-up texts of each class, of which four fifths teach words."""
+    seen = []
+    monkeypatch.setattr(toxicity, "fit_words", lambda grams, toxic, clean, seed: seen.append((toxic.max(), clean.max())) or np.zeros(1 << toxicity.BUCKETS_LOG2))
+    docs = spark.range(9000).selectExpr("id AS doc_id", "concat('same same w', id) AS text", "CAST(id % 2 AS INT) AS toxic")
+    toxicity.fit(docs, docs)
+    assert seen == [(3200, 3200)]
+
+
 def test_learned_models_generalise(spark):
     """Two invented languages, and texts with an invented insult in new spellings."""
     rng = random.Random(5)
