@@ -15,6 +15,7 @@ from gridcast.functions import stand_in_prediction
 from gridcast.operators import diagnostics as D
 from gridcast.operators import entrants as E
 from gridcast.operators import features as FT
+from gridcast.operators import history as H
 from gridcast.operators import laps as LA
 from gridcast.operators import models as M
 from gridcast.operators import race_pace as P
@@ -157,6 +158,12 @@ def approx_driver_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return LA.approx_driver_count(L.current_laps(t.laps, t.races), t.races)
 
 
+def driver_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season pace and places gained at the track before each race."""
+    t = Tables(spark, data_dir)
+    return H.driver_history_stats(QU.entrants(t.qualifying, t.driver_names), _current(spark, data_dir), t.races)
+
+
 # -- plan entrants -----------------------------------------------------------
 
 
