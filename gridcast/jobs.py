@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.config import table_path
+from gridcast.config import staged, table_path
 from gridcast.functions import stand_in_prediction
+from gridcast.operators import backtest as B
 from gridcast.operators import diagnostics as D
 from gridcast.operators import entrants as E
 from gridcast.operators import features as FT
@@ -20,6 +21,7 @@ from gridcast.operators import laps as LA
 from gridcast.operators import models as M
 from gridcast.operators import race_pace as P
 from gridcast.operators import ranking as R
+from gridcast.operators import tuning as TU
 from gridcast.plans import forecast as FO
 from gridcast.plans.inputs import ForecastInputs
 from gridcast.plans.recipes import MEDIAN_FILLED, RECIPES, recipe
@@ -35,6 +37,10 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.current_laps(t.laps, t.races)
 
 
+def _replace(table: DataFrame, path: str) -> None:
+    table.write.mode("overwrite").parquet(path)
+
+
 # -- ingestion ---------------------------------------------------------------
 
 
@@ -357,6 +363,17 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str, recipe_name: str = "au
     )
 
 
+def tune_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model setting cross-validated for every recipe; the best one of each
+    recipe is written to the table ``best_settings``."""
+    i = _inputs(spark, data_dir, stage=True)
+    i.prepare(RECIPES.values(), splits=False)
+    rows = _union([TU.tuning_rows(i.features(r), r) for r in RECIPES.values()])
+    scores = staged(TU.tune_recipes(rows, i.plans, list(RECIPES.values())))
+    _replace(scores.where("place = 1").drop("place"), table_path(spark, data_dir, "best_settings"))
+    return scores
+
+
 # -- forecasts ---------------------------------------------------------------
 
 
@@ -389,6 +406,18 @@ def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return FO.forecast_summary(_inputs(spark, data_dir, stage=True), table_path(spark, data_dir, "forecast_all_plans"))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast against the race's result; the means of each recipe are
+    written to the table ``recipe_scores``."""
+    i = _inputs(spark, data_dir, stage=True)
+    forecasts = FO.forecast_all_plans(i, table_path(spark, data_dir, "forecast_all_plans"))
+    t = i.tables
+    results = P.race_classification(L.current_laps(L.laps_of_races(t.laps, i.plans), t.races))
+    scores = staged(B.backtest(forecasts, results, i.entrants))
+    _replace(B.recipe_scores(scores), table_path(spark, data_dir, "recipe_scores"))
+    return scores
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     i = _inputs(spark, data_dir)
     return D.correlation_matrix(i.features(recipe("jeddah")), FO.JEDDAH_CORRELATED)

@@ -81,6 +81,16 @@ class Ensemble:
             out += self.learning_rate * tree.predict(x)
         return out
 
+    def predict_after(self, x: np.ndarray, rounds: list[int]) -> list[np.ndarray]:
+        """Predictions of the first trees alone, for each number in ``rounds``."""
+        out = np.full(x.shape[0], self.init, dtype=np.float64)
+        found = {0: out}
+        for number, tree in enumerate(self.trees[: max(rounds)], 1):
+            out = out + self.learning_rate * tree.predict(x)
+            if number in rounds:
+                found[number] = out
+        return [found[number] for number in rounds]
+
     def importances(self) -> np.ndarray:
         total = self.gains.sum()
         if total <= 0:
@@ -213,10 +223,15 @@ def fit(
     curve = [sse(pred) / total]
     gains = np.zeros(x.shape[1])
     trees = []
-    for _ in range(int(n_trees)):
+    for number in range(int(n_trees)):
         residual = s - w * pred
         tol = _EPS * max(curve[-1] * total, 1e-300)
         tree = _grow(x, w, residual, int(max_depth), l2, monotone, gains, tol)
+        if tree.value == [0.0]:
+            # Nothing left to learn: every further round would repeat this one.
+            trees += [tree] * (int(n_trees) - number)
+            curve += [curve[-1]] * (int(n_trees) - number)
+            break
         trees.append(tree)
         pred = pred + learning_rate * tree.predict(x)
         curve.append(sse(pred) / total)

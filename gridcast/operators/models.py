@@ -85,7 +85,7 @@ def training_cells(train_rows: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _model_spec(recipe: Recipe) -> tuple[list[str], list[int] | None, float]:
+def model_spec(recipe: Recipe) -> tuple[list[str], list[int] | None, float]:
     """Feature names, monotone signs and L2 leaf penalty of a recipe's model."""
     feats = list(recipe.features)
     monotone = [int(recipe.monotone.get(f, 0)) for f in feats] if recipe.constrained else None
@@ -212,7 +212,7 @@ def fit_and_score_recipes(
     # many executors have started.  The grouping below reuses this partitioning
     # without another shuffle.
     both = both.repartition(max(1, -(-plans.count() // PLANS_PER_TASK)), "plan_id")
-    specs = {recipe.name: _model_spec(recipe) for recipe, _, _ in parts}
+    specs = {recipe.name: model_spec(recipe) for recipe, _, _ in parts}
     return both.groupBy("plan_id").applyInPandas(_fit_group(specs, with_nodes), MODEL_OUTPUT)
 
 

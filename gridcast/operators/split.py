@@ -64,3 +64,30 @@ def holdout_split(rows: DataFrame, plans: DataFrame, key_cols: list[str]) -> Dat
     others = marked.where(~at_edge).withColumn("is_test", below)
     drop = ["_h", "_b", "_edge", "_need", "random_state", "test_share"]
     return others.unionByName(edge_ranked).drop(*drop)
+
+
+def deal_into_folds(rows: DataFrame, plans: DataFrame, key_cols: list[str], folds: int) -> DataFrame:
+    """Adds ``fold`` (0 to ``folds`` - 1) to the rows of every plan that has at
+    least ``folds`` of them; a plan's folds differ in size by one row at most.
+
+    Rows are dealt out in the order of their hashes.  A row's place in that order
+    is its place in its hash bucket plus the rows of the buckets before, so no
+    task sorts a whole plan.
+    """
+    hashed = (
+        rows.join(plans.select("plan_id", "random_state"), "plan_id")
+        .withColumn("_h", split_hash("random_state", *key_cols))
+        .withColumn("_b", F.shiftright(F.col("_h"), BUCKET_SHIFT))
+        .drop("random_state")
+    )
+    plan = Window.partitionBy("plan_id")
+    counts = hashed.groupBy("plan_id", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(plan.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
+    starts = counts.select("plan_id", "_b", before.alias("_before"), F.sum("_n").over(plan).alias("_all"))
+    place = F.row_number().over(Window.partitionBy("plan_id", "_b").orderBy("_h", *key_cols)) - 1
+    return (
+        hashed.withColumn("_place", place)
+        .join(starts.where(F.col("_all") >= folds), ["plan_id", "_b"])
+        .withColumn("fold", ((F.col("_before") + F.col("_place")) % folds).cast("int"))
+        .drop("_h", "_b", "_place", "_before", "_all")
+    )

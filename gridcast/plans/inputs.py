@@ -42,12 +42,13 @@ class ForecastInputs:
     def keep(self, df: DataFrame) -> DataFrame:
         return staged(df) if self.stage else df
 
-    def prepare(self, recipes: Iterable[Recipe]) -> None:
-        """Save the shared tables, then the features and splits of ``recipes``."""
+    def prepare(self, recipes: Iterable[Recipe], splits: bool = True) -> None:
+        """Save the shared tables, then the features and, if wanted, the splits
+        of ``recipes``."""
         shared = ("means", "entrants", "lookups", "team_scores", "weather")
         at_once([partial(getattr, self, name) for name in shared])
         at_once([partial(getattr, self, "plan_rows")])
-        at_once([partial(self.split, recipe) for recipe in recipes])
+        at_once([partial(self.split if splits else self.features, recipe) for recipe in recipes])
 
     def restricted(self, plans: DataFrame) -> ForecastInputs:
         """The same inputs for some of the plans, sharing the tables,
