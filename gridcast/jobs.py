@@ -7,6 +7,8 @@ tables put them under :func:`gridcast.config.table_path`.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -286,25 +288,32 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 # -- models ------------------------------------------------------------------
 
 
-def _runs(i: ForecastInputs, constrained: bool | None = None) -> list[FO.RecipeRun]:
-    """Runs of every recipe (or of the plain or constrained ones), fitted
-    together in one job."""
-    runs = [FO.RecipeRun(i, r) for r in RECIPES.values() if constrained is None or r.constrained == constrained]
+def _runs(i: ForecastInputs, constrained_only: bool = False) -> list[FO.RecipeRun]:
+    """Runs of every recipe, or of the constrained ones, fitted together in one
+    job."""
+    runs = [FO.RecipeRun(i, r) for r in RECIPES.values() if r.constrained or not constrained_only]
+    FO.fit_runs(runs)
+    return runs
+
+
+def _plain_runs(i: ForecastInputs) -> list[FO.RecipeRun]:
+    """Runs of every recipe without its constraints."""
+    runs = [FO.RecipeRun(i, replace(r, monotone={})) for r in RECIPES.values()]
     FO.fit_runs(runs)
     return runs
 
 
 def fit_per_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plan with two labelled rows or more: train and test counts, final
-    training error and holdout error."""
-    i = _inputs(spark, data_dir, stage=True)
-    parts = [run.metrics.select("plan_id", "n_train", "n_test", "train_mse", "mae_s") for run in _runs(i)]
-    return _union(parts)
+    training error and holdout error of plain boosting, also where the recipe's
+    forecast is constrained."""
+    runs = _plain_runs(_inputs(spark, data_dir, stage=True))
+    return _union([run.metrics.select("plan_id", "n_train", "n_test", "train_mse", "mae_s") for run in runs])
 
 
 def fit_monotone(spark: SparkSession, data_dir: str) -> DataFrame:
     i = _inputs(spark, data_dir, stage=True)
-    parts = [M.predictions(run.model_out) for run in _runs(i, True)]
+    parts = [M.predictions(run.model_out) for run in _runs(i, constrained_only=True)]
     return _union(parts)
 
 
@@ -323,8 +332,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = _inputs(spark, data_dir, stage=True)
-    return _union([M.training_curve(run.model_out) for run in _runs(i, False)])
+    """Training error after each round of every ensemble of ``fit_per_race``."""
+    runs = _plain_runs(_inputs(spark, data_dir, stage=True))
+    return _union([M.training_curve(run.model_out) for run in runs])
 
 
 def best_stump_split(spark: SparkSession, data_dir: str) -> DataFrame:

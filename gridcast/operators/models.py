@@ -30,6 +30,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from pyspark import cloudpickle
 
+from gridcast.functions import all_not_null
 from gridcast.operators import boosting
 from gridcast.plans.recipes import Recipe
 
@@ -251,8 +252,9 @@ def final_train_mse(model_out: DataFrame) -> DataFrame:
 
 def best_stump_split(rows: DataFrame, plans: DataFrame, recipe: Recipe) -> DataFrame:
     """Per plan, the depth-one split minimising the summed squared error of
-    the labels around each side's mean, over labelled rows with every feature
-    present, and the two values one shrunk boosting round gives.
+    the labels around each side's mean, and the two values one shrunk boosting
+    round gives, starting from the mean of all labels.  Rows that lack a feature
+    count in that mean alone, as no threshold can place them.
 
     Rows are reduced to ``(plan, feature, value)`` cells; a running sum per
     plan and feature (bounded by the plan's distinct values) evaluates every
@@ -260,14 +262,16 @@ def best_stump_split(rows: DataFrame, plans: DataFrame, recipe: Recipe) -> DataF
     threshold.
     """
     feats = list(recipe.features)
-    usable = rows.where(F.col("label").isNotNull())
-    for f in feats:
-        usable = usable.where(F.col(f).isNotNull())
-    usable = usable.select("plan_id", *model_features(usable, recipe), F.col("label").cast("double").alias("label"))
-    totals = usable.groupBy("plan_id").agg(
-        F.count(F.lit(1)).cast("double").alias("n_all"),
-        F.sum("label").alias("s_all"),
-        F.sum(F.col("label") * F.col("label")).alias("q_all"),
+    labelled = rows.where(F.col("label").isNotNull())
+    labelled = labelled.select("plan_id", *model_features(labelled, recipe), F.col("label").cast("double").alias("label"))
+    placed, label = all_not_null(*feats), F.col("label")
+    usable = labelled.where(placed)
+    totals = labelled.groupBy("plan_id").agg(
+        F.avg("label").alias("mean"),
+        (F.var_pop("label") * F.count("label")).alias("spread"),
+        F.count_if(placed).cast("double").alias("n_all"),
+        F.sum(F.when(placed, label)).alias("s_all"),
+        F.sum(F.when(placed, label * label)).alias("q_all"),
     )
     order = F.create_map(*[x for i, f in enumerate(feats) for x in (F.lit(f), F.lit(i))])
     cells = (
@@ -299,7 +303,7 @@ def best_stump_split(rows: DataFrame, plans: DataFrame, recipe: Recipe) -> DataF
         F.min_by(F.struct("feature", "threshold", "sse", "n_left", "s_left", "n_right", "s_right"), rank).alias("b")
     )
     rate = plans.select("plan_id", "learning_rate")
-    m = F.col("s_all") / F.col("n_all")
+    m = F.col("mean")
     split = F.col("b").isNotNull()
     left_mean = F.col("b.s_left") / F.col("b.n_left")
     right_mean = F.col("b.s_right") / F.col("b.n_right")
@@ -312,9 +316,7 @@ def best_stump_split(rows: DataFrame, plans: DataFrame, recipe: Recipe) -> DataF
             F.col("b.threshold").alias("threshold"),
             F.when(split, m + F.col("learning_rate") * (left_mean - m)).otherwise(m).alias("left_value"),
             F.when(split, m + F.col("learning_rate") * (right_mean - m)).otherwise(m).alias("right_value"),
-            F.when(split, F.col("b.sse"))
-            .otherwise(F.col("q_all") - F.col("s_all") * F.col("s_all") / F.col("n_all"))
-            .alias("sse"),
+            F.when(split, F.col("b.sse")).otherwise(F.col("spread")).alias("sse"),
         )
     )
 

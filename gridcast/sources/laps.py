@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions import DURATION_MS, LAP_KEY, ms_to_seconds, trimmed
@@ -191,14 +191,16 @@ def write_quarantine(rows: DataFrame, path: str, replace_all: bool = False) -> N
     order-independent sum of row hashes), so replaying a batch after a
     failure, or merging the same batch twice, overwrites its own partitions
     instead of adding copies.  ``replace_all`` replaces the whole table (a
-    full ingest)."""
-    digest = rows.select(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("h"),
-    ).first()
-    if not replace_all and digest["n"] == 0:
-        return
-    tag = f"{digest['n']}-{int(digest['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+    full ingest), which needs no digest."""
+    tag = "all"
+    if not replace_all:
+        digest = rows.select(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("h"),
+        ).first()
+        if digest["n"] == 0:
+            return
+        tag = f"{digest['n']}-{int(digest['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
     tagged = rows.withColumn("batch", F.lit(tag))
     writer = tagged.write.mode("overwrite").partitionBy("batch", "reason")
     spark = rows.sparkSession
@@ -211,18 +213,23 @@ def write_quarantine(rows: DataFrame, path: str, replace_all: bool = False) -> N
 
 
 def ingest_laps(laps: DataFrame, races: DataFrame, store_path: str, quarantine_path: str | None = None) -> DataFrame:
-    """Validate, deduplicate and store lap records; returns the stored rows.
+    """Validate, deduplicate and store lap records; returns the stored rows of
+    the partitions written.
 
     Rerunning over the same input rewrites the same session partitions with
-    the same rows, so the store is unchanged.
+    the same rows, so the store is unchanged.  Other partitions stay.  A merge
+    or ingest that was stopped before is finished first, so that it can't
+    replace these laps later.
     """
     spark = laps.sparkSession
+    finish_pending(spark, store_path)
     tagged = tag_laps(laps, races)
     if quarantine_path:
         write_quarantine(tagged.where(F.col("reason").isNotNull()), quarantine_path, replace_all=True)
     rows = to_store_rows(latest_versions(tagged.where(F.col("reason").isNull()).drop("reason")))
-    write_store(rows, store_path)
-    return read_store(spark, store_path)
+    # A calendar has few seasons, rounds and sessions.
+    written = spark.createDataFrame(replace_sessions(rows, store_path), "season INT, round INT, session STRING")
+    return read_store(spark, store_path).join(written, STORE_PARTITIONS, "left_semi")
 
 
 _STORE_DURATIONS = ["lap_s", "sector1_s", "sector2_s", "sector3_s"]
@@ -263,8 +270,9 @@ def _pending_folder(store_path: str) -> str:
     return store_path.rstrip("/") + "_pending"
 
 
-def replace_sessions(rows: DataFrame, store_path: str) -> None:
-    """Replace the sessions of ``rows`` in the store, surviving a stop.
+def replace_sessions(rows: DataFrame, store_path: str) -> list[Row]:
+    """Replace the sessions of ``rows`` in the store, surviving a stop, and
+    return the partitions written.
 
     The rows are first saved beside the store, which also lets them be read
     from the store itself.  Replacing a partition deletes its old files before
@@ -275,9 +283,12 @@ def replace_sessions(rows: DataFrame, store_path: str) -> None:
     spark = rows.sparkSession
     copy = f"{_pending_folder(store_path)}/{uuid.uuid4().hex}"
     rows.write.parquet(copy)
-    write_store(spark.read.schema(rows.schema).parquet(copy), store_path)
+    saved = spark.read.schema(rows.schema).parquet(copy)
+    written = saved.select(*STORE_PARTITIONS).distinct().collect()
+    write_store(saved, store_path)
     fs, path = _file_system(spark, copy)
     fs.delete(path, True)
+    return written
 
 
 def finish_pending(spark: SparkSession, store_path: str) -> None:

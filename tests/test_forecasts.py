@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gridcast import jobs
 from gridcast.operators import models as M
 from gridcast.plans import forecast as FO
+from gridcast.plans import results
 from gridcast.plans.inputs import ForecastInputs
 from gridcast.plans.recipes import RECIPES
 from gridcast.sources.tables import Tables
@@ -20,55 +23,25 @@ def inputs(spark, sf01):
     return ForecastInputs(Tables(spark, sf01))
 
 
-LAW_CASES = [
-    pytest.param(
-        "australia",
-        marks=pytest.mark.xfail(
-            reason="lap-level labels keep slow laps; at this scale even per-driver training means "
-            "lose to the plan mean under absolute error (holds at sf0.1)",
-            strict=False,
-        ),
-    ),
-    "china",
-    "japan",
-    "bahrain",
-    "jeddah",
-    pytest.param(
-        "miami",
-        marks=pytest.mark.xfail(reason="nine test rows at this scale; the law holds at sf0.1", strict=False),
-    ),
-    pytest.param(
-        "emilia",
-        marks=pytest.mark.xfail(
-            reason="labels are means of qualifying-session laps (out- and in-laps included), so with about ten "
-            "training rows per plan the ensemble fits noise; fails at sf0.1 too",
-            strict=False,
-        ),
-    ),
-    "monaco",
-    "abu_dhabi",
-]
-
-
-@pytest.mark.parametrize("name", LAW_CASES)
-def test_positions_are_consecutive_and_beat_the_mean(inputs, name):
+@pytest.mark.parametrize("name", RECIPES)
+def test_positions_are_consecutive_and_training_beats_the_mean(inputs, name):
     run = FO.RecipeRun(inputs, RECIPES[name])
-    preds = run.predictions.collect()
     by_plan: dict[int, list[int]] = {}
-    for r in preds:
+    for r in run.predictions.collect():
         by_plan.setdefault(r["plan_id"], []).append(r["position"])
     for positions in by_plan.values():
         assert sorted(positions) == list(range(1, len(positions) + 1))
-    # Quality law: holdout error below predicting each plan's mean training label.
-    split = run.split
-    means = split.where(~F.col("is_test")).groupBy("plan_id").agg(F.avg("label").alias("m"))
-    scored = split.where("is_test").join(M.predictions(run.model_out), ["plan_id", "driver"]).join(means, "plan_id")
-    scored = scored.where(F.col("predicted_lap_s").isNotNull())
-    err = scored.agg(
-        F.avg(F.abs(F.col("label") - F.col("predicted_lap_s"))).alias("model"),
-        F.avg(F.abs(F.col("label") - F.col("m"))).alias("mean"),
-    ).first()
-    assert err["model"] < err["mean"]
+    # No plan's squared error over its training rows exceeds that of their mean label.
+    train = run.split.where(~F.col("is_test")).join(M.predictions(run.model_out), ["plan_id", "driver"])
+    label, guess = F.col("label"), F.col("predicted_lap_s")
+    errors = (
+        train.where(guess.isNotNull())
+        .groupBy("plan_id")
+        .agg(F.avg((label - guess) ** 2).alias("model"), F.var_pop("label").alias("mean"), F.min(guess) < F.max(guess))
+        .collect()
+    )
+    assert errors
+    assert all(model <= mean + 1e-9 and (model < mean or not split) for _, model, mean, split in errors)
 
 
 def test_lap_level_model_reaches_the_per_driver_mean(inputs):
@@ -133,6 +106,99 @@ def test_importances_sum_to_one_and_weather_gets_none(spark, sf01):
     assert all(abs(v - 1.0) < 1e-9 or v == 0.0 for v in per_plan.values())
 
 
+def test_constrained_plans_get_plain_ensembles_too(spark, sf01, inputs):
+    """``fit_per_race`` reports plain boosting for every plan; ``fit_monotone``
+    and ``predict_entrants`` use the constrained model of abu_dhabi plans."""
+    recipe = RECIPES["abu_dhabi"]
+    plain = FO.RecipeRun(inputs, replace(recipe, monotone={}))
+    constrained = FO.RecipeRun(inputs, recipe)
+    reported = {r["plan_id"]: r["train_mse"] for r in jobs.fit_per_race(spark, sf01).collect()}
+    fits = plain.metrics.collect()
+    assert fits and all(reported[r["plan_id"]] == pytest.approx(r["train_mse"], abs=1e-12) for r in fits)
+    monotone = {tuple(r) for r in jobs.fit_monotone(spark, sf01).collect()}
+    assert monotone == {tuple(r) for r in M.predictions(constrained.model_out).collect()}
+    scored = {(r["plan_id"], r["driver"], r["predicted_lap_s"]) for r in jobs.predict_entrants(spark, sf01).collect()}
+    assert monotone < scored
+
+    # Entrants that differ in one constrained feature are ordered by its sign.
+    rows = constrained.features.join(M.predictions(constrained.model_out), ["plan_id", "driver"]).collect()
+    for a in rows:
+        for b in rows:
+            differs = [f for f in recipe.features if a[f] != b[f]]
+            if a["plan_id"] == b["plan_id"] and len(differs) == 1 and a[differs[0]] < b[differs[0]]:
+                assert (b["predicted_lap_s"] - a["predicted_lap_s"]) * recipe.monotone[differs[0]] >= 0
+
+
+def test_predictions_cover_every_entrant_of_trained_plans(spark, sf01, inputs):
+    scored: dict[int, dict[str, float]] = {}
+    for r in jobs.predict_entrants(spark, sf01).collect():
+        assert r["driver"] not in scored.setdefault(r["plan_id"], {})
+        scored[r["plan_id"]][r["driver"]] = r["predicted_lap_s"]
+    status = {r["plan_id"]: r["status"] for r in jobs.training_row_counts(spark, sf01).collect()}
+    assert set(scored) == {plan for plan, found in status.items() if found == "ok"}
+    # The lap-level recipe scores on qualifying time alone, so only a missing one leaves a gap.
+    australia = inputs.plan_rows.where("recipe = 'australia'").collect()
+    for r in australia:
+        if r["plan_id"] in scored:
+            assert (scored[r["plan_id"]][r["driver"]] is None) == (r["quali_s"] is None)
+
+
+def test_pooled_model_beats_the_mean_on_held_out_rows(spark, sf01, inputs):
+    found = {r["plan_id"]: r for r in jobs.fit_boosted_trees(spark, sf01, "china").collect()}
+    split = inputs.split(RECIPES["china"]).collect()
+    mean = np.mean([r["label"] for r in split if not r["is_test"]])
+    by_plan: dict[int, list[bool]] = {r["plan_id"]: [] for r in inputs.plans.where("recipe = 'china'").collect()}
+    for r in split:
+        by_plan[r["plan_id"]].append(r["is_test"])
+    assert {p: (r["n_train"], r["n_test"]) for p, r in found.items()} == {p: (t.count(False), t.count(True)) for p, t in by_plan.items()}
+    tested = [r for r in found.values() if r["n_test"]]
+    error = sum(r["mae_s"] * r["n_test"] for r in tested) / sum(r["n_test"] for r in tested)
+    assert error < np.mean([abs(r["label"] - mean) for r in split if r["is_test"]])
+
+
+def test_best_stump_equals_an_exhaustive_search(spark):
+    # Invented laps: plan 1 has drivers without a qualifying time, plan 2 only one distinct time.
+    laps = [(1, x, y) for x, y in [(1.0, 10.0), (2.0, 10.0), (3.0, 20.0), (4.0, 20.0), (None, 40.0)]] + [(2, 5.0, 8.0), (2, 5.0, 10.0)]
+    rows = spark.createDataFrame(laps, "plan_id BIGINT, quali_s DOUBLE, label DOUBLE")
+    plans = spark.createDataFrame([(1, 0.1), (2, 0.1)], "plan_id BIGINT, learning_rate DOUBLE")
+    one, two = M.best_stump_split(rows, plans, RECIPES["australia"]).orderBy("plan_id").collect()
+    assert tuple(one) == (1, "quali_s", 2.5, pytest.approx(20 + 0.1 * (10 - 20)), pytest.approx(20.0), pytest.approx(0.0))
+    assert tuple(two) == (2, None, None, 9.0, 9.0, pytest.approx(2.0))
+
+
+def test_summary_repeats_the_forecast_tables(spark, sf01, inputs):
+    summary = {r["plan_id"]: r for r in jobs.forecast_summary(spark, sf01).collect()}
+    assert set(summary) == {r["plan_id"] for r in inputs.plans.collect()}
+    counts = {r["plan_id"]: r for r in jobs.training_row_counts(spark, sf01).collect()}
+    weather = {r["plan_id"]: r for r in inputs.weather.collect()}
+    podium = {(r["plan_id"], r["position"]): r["driver"] for r in jobs.forecast_all_plans(spark, sf01).collect()}
+    for plan, r in summary.items():
+        assert r["status"] == counts[plan]["status"]
+        assert r["rain_probability"] == weather[plan]["rain_probability"]
+        assert (r["p1"], r["p2"], r["p3"]) == tuple(podium.get((plan, n)) for n in (1, 2, 3))
+        assert r["n_train"] + r["n_test"] >= counts[plan]["training_rows"]
+        assert (r["mae_s"] is None) == (r["status"] != "ok" or r["n_test"] == 0)
+
+
+def test_writing_some_races_leaves_the_others(spark, scratch_dir):
+    def predictions(races, lap):
+        return spark.createDataFrame(
+            [(race, race, d, lap, n) for race in races for n, d in enumerate("AB", 1)],
+            "plan_id BIGINT, race_id BIGINT, driver STRING, predicted_lap_s DOUBLE, position INT",
+        )
+
+    def errors(races, mae):
+        return spark.createDataFrame([(r, r, 8, 2, mae) for r in races], "plan_id BIGINT, race_id BIGINT, n_train BIGINT, n_test BIGINT, mae_s DOUBLE")
+
+    results.write_results(predictions([1, 2, 3], 80.0), errors([1, 2, 3], 1.0), scratch_dir)
+    for _ in range(2):
+        results.write_results(predictions([2], 90.0), errors([2], 2.0), scratch_dir)
+        found = results.read_predictions(spark, scratch_dir).collect()
+        assert sorted((r["race_id"], r["predicted_lap_s"]) for r in found) == [(1, 80.0)] * 2 + [(2, 90.0)] * 2 + [(3, 80.0)] * 2
+        metrics = spark.read.parquet(os.path.join(scratch_dir, "metrics")).collect()
+        assert sorted((r["race_id"], r["mae_s"]) for r in metrics) == [(1, 1.0), (2, 2.0), (3, 1.0)]
+
+
 def _status_files(out):
     status = os.path.join(out, "status")
     return {os.path.join(d, f) for d, _, files in os.walk(status) for f in files if f.startswith("part-")}

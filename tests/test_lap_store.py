@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from datetime import datetime, timezone
 
 import pytest
@@ -143,26 +144,51 @@ def test_session_scan_by_name_ignores_case_and_spaces(spark):
     assert L.scan_sessions(laps, races, L.sessions_by_name(races, 2024, "Test GP", "Q")).count() == 0
 
 
-def test_a_stop_between_delete_and_write_loses_no_laps(spark, sf001, scratch_dir, monkeypatch):
+def _unfinished(store):
+    pending = f"{store}_pending"
+    return [d for d in os.listdir(pending) if "_APPLIED" not in os.listdir(f"{pending}/{d}")]
+
+
+@pytest.mark.parametrize("steps", ["merge", "ingest", "merge ingest", "ingest merge", "merge merge ingest ingest"])
+def test_no_sequence_of_stops_loses_a_lap(spark, sf001, scratch_dir, monkeypatch, steps):
+    """Each step stops after the store's old files are gone; the last one is then
+    run again, and one known lap is merged."""
     t = Tables(spark, sf001)
     store = f"{scratch_dir}/store"
-    early, late = t.laps.where("lap_number % 2 = 0"), t.laps.where("lap_number % 2 = 1")
-    L.merge_laps(early, t.races, store)
-
-    def stop_after_the_delete(rows, path):
-        for session in os.listdir(path):
-            if session.startswith("season="):
-                os.rename(os.path.join(path, session), os.path.join(scratch_dir, f"gone-{session}"))
-        raise InterruptedError
-
-    with monkeypatch.context() as patched:
-        patched.setattr(L, "write_store", stop_after_the_delete)
-        with pytest.raises(InterruptedError):
-            L.merge_laps(late, t.races, store)
-    restarted = L.merge_laps(late, t.races, store)
-    full = L.ingest_laps(t.laps, t.races, f"{scratch_dir}/full")
-    columns = full.columns
-    assert restarted.select(columns).exceptAll(full).count() == full.exceptAll(restarted.select(columns)).count() == 0
+    L.merge_laps(t.laps.where("lap_number % 2 = 0"), t.races, store)
+    run = {
+        "merge": lambda: L.merge_laps(t.laps.where("lap_number % 2 = 1"), t.races, store),
+        "ingest": lambda: L.ingest_laps(t.laps, t.races, store),
+    }
+    write_store = L.write_store
+    for step in steps.split():
+        finishing = _unfinished(store)
+
+        def stop_after_the_delete(rows, path):
+            if finishing:
+                finishing.pop()
+                return write_store(rows, path)
+            for session in os.listdir(path):
+                if session.startswith("season="):
+                    os.rename(os.path.join(path, session), os.path.join(scratch_dir, f"gone-{uuid.uuid4().hex}"))
+            raise InterruptedError
+
+        with monkeypatch.context() as patched:
+            patched.setattr(L, "write_store", stop_after_the_delete)
+            with pytest.raises(InterruptedError):
+                run[step]()
+    run[step]()
+    merged = L.merge_laps(t.laps.limit(1), t.races, store)
+    full = L.current_laps(t.laps, t.races).select(merged.columns)
+    assert merged.exceptAll(full).count() == full.exceptAll(merged).count() == 0
+
+
+def test_ingest_returns_its_own_sessions_and_keeps_the_others(spark, scratch_dir):
+    store = os.path.join(scratch_dir, "store")
+    race, qualifying = [_laps(spark, [(i, "AAA", 1, 90000, 30000, 30000, 30000, "SOFT", _t(1), _t(2))]) for i in (1, 2)]
+    assert [r["race_id"] for r in L.ingest_laps(race, _races(spark), store).collect()] == [1]
+    assert [r["race_id"] for r in L.ingest_laps(qualifying, _races(spark), store).collect()] == [2]
+    assert len(_store_rows(spark, store)) == 2
 
 
 def test_a_hot_race_is_deduplicated_by_lap(spark, sf001):
