@@ -62,19 +62,7 @@ _COMMON = np.sort(np.array([w.hash_word(word) for word in _VOCABULARY], np.uint6
 def repeated_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Per row, the words that lie in a window of ``WINDOW`` words found twice
     or more in the row; the first occurrence counts too."""
-    at, rows = w.run_positions(first, WINDOW)
-    if not len(at):
-        return np.zeros(len(first) - 1, np.int64)
-    windows = w.mix(w.hash_runs(hashes, WINDOW)[at] + w.mix(rows.astype(np.uint64) + np.uint64(1)))
-    order = np.argsort(windows)
-    equal = windows[order[1:]] == windows[order[:-1]]
-    again = np.zeros(len(at), bool)
-    again[order[1:]] = equal
-    again[order[:-1]] |= equal
-    cover = np.zeros(len(hashes) + 1, np.int64)
-    np.add.at(cover, at[again], 1)
-    np.add.at(cover, at[again] + WINDOW, -1)
-    return w.row_sums(np.cumsum(cover)[:-1] > 0, first)
+    return w.row_sums(w.repeated(hashes, first, WINDOW), first)
 
 
 def repeated_lines(text: bytes) -> int:

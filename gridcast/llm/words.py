@@ -134,6 +134,24 @@ def run_positions(first: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return first[:-1][rows] + inside, rows
 
 
+def repeated(hashes: np.ndarray, first: np.ndarray, k: int) -> np.ndarray:
+    """Words that lie in a window of ``k`` words found twice or more in their
+    row; the first occurrence counts too."""
+    at, rows = run_positions(first, k)
+    if not len(at):
+        return np.zeros(len(hashes), bool)
+    windows = mix(hash_runs(hashes, k)[at] + mix(rows.astype(np.uint64) + np.uint64(1)))
+    order = np.argsort(windows)
+    equal = windows[order[1:]] == windows[order[:-1]]
+    again = np.zeros(len(at), bool)
+    again[order[1:]] = equal
+    again[order[:-1]] |= equal
+    cover = np.zeros(len(hashes) + 1, np.int64)
+    np.add.at(cover, at[again], 1)
+    np.add.at(cover, at[again] + k, -1)
+    return np.cumsum(cover)[:-1] > 0
+
+
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` in each row's range."""
     total = np.zeros(len(values) + 1, np.int64)

@@ -39,7 +39,9 @@ def made_up_texts() -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return spark.createDataFrame(made_up_texts(), SCHEMA).repartition(3).cache()
+    rows = spark.createDataFrame(made_up_texts(), SCHEMA).repartition(3).cache()
+    yield rows
+    rows.unpersist()
 
 
 @pytest.fixture(scope="module")
