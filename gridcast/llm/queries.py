@@ -13,6 +13,7 @@ from gridcast.llm import (
     mixing,
     packing,
     quality,
+    quality_score,
     span_dedup,
     token_store,
     toxicity,
@@ -79,6 +80,16 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned quality score of every document, without the labels of fold 2 of 4."""
+    described = quality_score.describe(documents(spark, data_dir))
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    model = quality_score.fit(described, labels)
+    scored = described.select("doc_id", held_out.alias("held_out"), quality_score.quality_score(F.col("stats"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ids of all documents and check them by reading the files back."""
     path = new_folder(spark, "tokens")
