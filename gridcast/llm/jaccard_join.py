@@ -24,11 +24,15 @@ from gridcast.llm.storage import saved
 SHINGLE_WORDS = 5
 #: Similarity in hundredths, compared in whole numbers.
 PERCENT = 80
-COUNTERS_LOG2 = 18
+#: Shingles are counted in a table of this size.  The counts only choose which
+#: shingles are compared first, so what shares a counter costs time, not links.
+COUNTERS_LOG2 = 22
+MOST_COUNTED = 65_535
+#: The table travels in so many slices.
+SLICES = 64
 GROUP_DOCUMENTS = 64
 #: Shingles that one task compares at a time.
 CELL_SHINGLES = 2_000_000
-BROADCAST_ROWS = 1_000_000
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -56,35 +60,47 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNTERS_LOG2)).astype(np.int64)
 
 
-def summarize(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Each row's doc_id, n_shingles and set_key, and how many shingles of the
-    corpus fall on each of a fixed number of counters."""
+def summarize(docs: DataFrame) -> DataFrame:
+    """Save each row's doc_id, n_shingles and set_key."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTERS_LOG2, np.int64)
-        names = ["doc_id", "n_shingles", "set_key", "counter", "n"]
+        for batch in batches:
+            sets = [(len(shingles), set_key(shingles)) for shingles in shingle_sets(batch.column(1))]
+            sizes, keys = zip(*sets, strict=True) if sets else ((), ())
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key"])
+
+    columns = "doc_id BIGINT, n_shingles BIGINT, set_key BIGINT"
+    return saved(docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(scan, columns), "shingle-sets")
+
+
+def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up one slice's counts of all tasks, a batch at a time."""
+    total, number = 0, None
+    for batch in batches:
+        number = batch.column(0)[:1]
+        for counts in batch.column(1):
+            total = np.minimum(total + np.frombuffer(counts.as_buffer(), np.uint16).astype(np.int64), MOST_COUNTED)
+    yield pa.RecordBatch.from_arrays([number, pa.array([total.astype(np.uint16).tobytes()], pa.binary())], ["slice", "counts"])
 
-        def rows(*columns):
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
+def count_shingles(docs: DataFrame) -> np.ndarray:
+    """How many shingles of all rows fall on each counter, ``MOST_COUNTED`` at most."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTERS_LOG2, np.uint32)
         for batch in batches:
-            sizes, keys = [], []
-            for shingles in shingle_sets(batch.column(1)):
-                sizes.append(len(shingles))
-                keys.append(set_key(shingles))
-                np.add.at(counts, _counter(shingles), 1)
-            none = [None] * len(sizes)
-            yield rows(batch.column(0), sizes, keys, none, none)
-        used = np.flatnonzero(counts)
-        none = [None] * len(used)
-        yield rows(none, none, none, used, counts[used])
-
-    columns = "doc_id BIGINT, n_shingles BIGINT, set_key BIGINT, counter BIGINT, n BIGINT"
-    scanned = saved(docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(scan, columns), "shingle-counts")
-    counts = np.zeros(1 << COUNTERS_LOG2, np.int64)
-    for row in scanned.where("counter IS NOT NULL").groupBy("counter").agg(F.sum("n").alias("n")).collect():
-        counts[row["counter"]] = row["n"]
-    return scanned.where("counter IS NULL").select("doc_id", "n_shingles", "set_key"), counts
+            for shingles in shingle_sets(batch.column(0)):
+                np.add.at(counts, _counter(shingles), np.uint32(1))
+        for number, part in enumerate(np.split(counts, SLICES)):
+            data = np.minimum(part, MOST_COUNTED).astype(np.uint16).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([data], pa.binary())], ["slice", "counts"])
+
+    schema = "slice BIGINT, counts BINARY"
+    slices = docs.select("text").mapInArrow(scan, schema).groupBy("slice").applyInArrow(_add_slices, schema).toArrow()
+    if not len(slices):
+        return np.zeros(1 << COUNTERS_LOG2, np.uint16)
+    return np.frombuffer(b"".join(slices.sort_by("slice")["counts"].to_pylist()), np.uint16)
 
 
 def rare_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
@@ -186,8 +202,7 @@ def verified_links(docs: DataFrame, summary: DataFrame, clusters: DataFrame) ->
     blocks = found.groupBy(F.col("root").alias("_root")).agg(F.ceil(2 * F.sum("_size") / CELL_SHINGLES).alias("_blocks"))
     found = found.join(blocks, found["root"] == blocks["_root"]).select("_doc", "set_key", "root", "_blocks")
     found = saved(found, "candidates")
-    chosen = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
-    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("_doc")))
+    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").join(found, F.col("doc_id").eqNullSafe(F.col("_doc")))
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,8 +244,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     component unless it has no other.  An empty table gives no rows.
     """
     w.bound_batches(docs.sparkSession)
-    summary, counts = summarize(docs)
-    clusters = candidate_clusters(rare_shingles(docs, counts))
+    summary = summarize(docs)
+    clusters = candidate_clusters(rare_shingles(docs, count_shingles(docs)))
     components = connected_components(verified_links(docs, summary.where("n_shingles > 0"), clusters))
 
     some = summary.where("n_shingles > 0")

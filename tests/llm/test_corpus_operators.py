@@ -95,7 +95,6 @@ def test_similar_documents_equal_all_pairs(docs):
 def test_large_clusters_are_compared_in_blocks(docs, monkeypatch):
     whole = {tuple(r) for r in jaccard_join.similar_documents(docs).collect()}
     monkeypatch.setattr(jaccard_join, "CELL_SHINGLES", 50)
-    monkeypatch.setattr(jaccard_join, "BROADCAST_ROWS", 0)
     assert {tuple(r) for r in jaccard_join.similar_documents(docs).collect()} == whole
 
 
