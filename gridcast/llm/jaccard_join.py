@@ -33,6 +33,7 @@ SLICES = 64
 GROUP_DOCUMENTS = 64
 #: Shingles that one task compares at a time.
 CELL_SHINGLES = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -202,7 +203,9 @@ def verified_links(docs: DataFrame, summary: DataFrame, clusters: DataFrame) ->
     blocks = found.groupBy(F.col("root").alias("_root")).agg(F.ceil(2 * F.sum("_size") / CELL_SHINGLES).alias("_blocks"))
     found = found.join(blocks, found["root"] == blocks["_root"]).select("_doc", "set_key", "root", "_blocks")
     found = saved(found, "candidates")
-    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").join(found, F.col("doc_id").eqNullSafe(F.col("_doc")))
+    # Where the candidates are few enough to send around, the texts stay where they are.
+    chosen = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
+    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("_doc")))
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
