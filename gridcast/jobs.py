@@ -24,6 +24,7 @@ from gridcast.operators import models as M
 from gridcast.operators import race_pace as P
 from gridcast.operators import ranking as R
 from gridcast.operators import tuning as TU
+from gridcast.operators import tyres as TY
 from gridcast.plans import forecast as FO
 from gridcast.plans.inputs import ForecastInputs
 from gridcast.plans.recipes import MEDIAN_FILLED, RECIPES, recipe
@@ -166,6 +167,19 @@ def approx_driver_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return LA.approx_driver_count(L.current_laps(t.laps, t.races), t.races)
 
 
+def tyre_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TY.tyre_degradation(_current(spark, data_dir), Tables(spark, data_dir).lap_status)
+
+
+def overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-track overtakes per race and driver; the mean number a race at each
+    event is written to the table ``overtakes_by_event``."""
+    t = Tables(spark, data_dir)
+    passes = staged(P.overtakes(_current(spark, data_dir), t.lap_status))
+    _replace(P.overtakes_by_event(passes, t.races), table_path(spark, data_dir, "overtakes_by_event"))
+    return passes
+
+
 def driver_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season pace and places gained at the track before each race."""
     t = Tables(spark, data_dir)
