@@ -3,7 +3,9 @@
 A text is described by two histograms: the classes of its characters and its
 share of common words.  Each is compared by Jensen-Shannon distance with the
 same histogram of every reference language, taken from the corpus itself; a
-text far from all of them isn't ordinary prose in any.
+text far from all of them isn't ordinary prose in any.  Every language of the
+corpus is a reference for characters; common words are compared where they are
+known for the text's language.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm import words as w
+from gridcast.llm.storage import saved
 
 #: Frequent function words of each reference language.
 COMMON_WORDS = {
@@ -39,6 +42,8 @@ MAX_CLASS_DISTANCE = 0.25
 #: For the shortest texts compared, in parts of the distance of a text without
 #: any common word.
 MAX_WORD_DISTANCE = 0.95
+#: Reference languages, those with the most text first.
+MAX_LANGUAGES = 200
 
 VERDICT = (
     "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT, "
@@ -132,8 +137,9 @@ def word_limit(n_words: np.ndarray) -> np.ndarray:
 def learn_references(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Sum the histograms of all texts that pass the base rules, by language.
 
-    Only the languages of ``COMMON_WORDS`` are references, so the result is a
-    few rows whatever the corpus holds.
+    Up to ``MAX_LANGUAGES`` languages are references for character classes, and
+    those of ``COMMON_WORDS`` for words, so the result is bounded whatever the
+    corpus holds.
     """
     w.bound_batches(docs.sparkSession)
 
@@ -146,7 +152,7 @@ def learn_references(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             good = ~fails_base(counts)
             both = np.concatenate([classes, common], 1)[good]
             langs = np.array(batch.column(0).to_pylist(), dtype=object)[good]
-            for lang in COMMON_WORDS:
+            for lang in {lang for lang in langs if lang is not None}:
                 sums[lang] = sums.get(lang, 0) + both[langs == lang].sum(0)
         rows = [(lang, i, int(n)) for lang, total in sums.items() for i, n in enumerate(total) if n]
         yield pa.RecordBatch.from_pylist(
@@ -155,51 +161,56 @@ def learn_references(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         )
 
     sums = docs.select(docs["lang"], docs["text"]).mapInArrow(histograms, "lang STRING, bin BIGINT, n BIGINT")
-    found = sums.groupBy("lang", "bin").agg(F.sum("n").alias("n")).collect()
+    sums = saved(sums.groupBy("lang", "bin").agg(F.sum("n").alias("n")), "language-histograms")
+    largest = sums.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES)
+    found = sums.join(largest, "lang", "left_semi").collect()
     langs = sorted({row["lang"] for row in found})
     table = np.zeros((len(langs), UNCOUNTED + len(_COMMON) + 1))
     for row in found:
         table[langs.index(row["lang"]), row["bin"]] = row["n"]
-    return table[:, :UNCOUNTED], table[:, UNCOUNTED:]
+    known = [i for i, lang in enumerate(langs) if lang in COMMON_WORDS]
+    return table[:, :UNCOUNTED], table[known, UNCOUNTED:]
 
 
-def quality(text: Column, references: tuple[np.ndarray, np.ndarray]) -> Column:
+def quality(text: Column, lang: Column, references: tuple[np.ndarray, np.ndarray]) -> Column:
     """A struct of the counts, distances and verdict of each text.
 
     ``base_failed``: under 10 words, or over a fifth of them in repeated
     windows.  Null counts as empty, which fails.  ``kept`` also needs both
     distances within their limits where the text is long enough to compare;
-    without any reference nothing is compared.
+    without any reference nothing is compared, and a text whose ``lang`` has no
+    known common words isn't compared by words.
     """
     class_references, word_references = references
     no_common_words = distance(np.eye(len(_COMMON) + 1)[-1:], word_references)[0]
 
     @F.arrow_udf(f"struct<{VERDICT.replace(' BIGINT', ':bigint').replace(' BOOLEAN', ':boolean').replace(' DOUBLE', ':double')}>")
-    def verdict(column: pa.Array) -> pa.Array:
+    def verdict(column: pa.Array, has_common_words: pa.Array) -> pa.Array:
         counts, classes, common = measure(column)
         if not counts:
             return pa.array([], pa.struct([(part.split()[0], pa.null()) for part in VERDICT.split(", ")]))
         failed = fails_base(counts)
         n = counts["n_words"]
+        by_words = has_common_words.to_numpy(zero_copy_only=False)
         far = [
-            np.where((n >= least) & bool(len(r)), distance(h, r), 0.0)
-            for least, h, r in (
-                (MIN_WORDS_FOR_CLASSES, classes, class_references),
-                (MIN_WORDS_FOR_COMMON, common, word_references),
+            np.where(compared & bool(len(r)), distance(h, r), 0.0)
+            for compared, h, r in (
+                (n >= MIN_WORDS_FOR_CLASSES, classes, class_references),
+                ((n >= MIN_WORDS_FOR_COMMON) & by_words, common, word_references),
             )
         ]
         kept = ~failed & (far[0] <= MAX_CLASS_DISTANCE) & (far[1] <= word_limit(n) * no_common_words)
         values = [*counts.values(), failed, *far, kept]
         return pa.StructArray.from_arrays([pa.array(v) for v in values], [part.split()[0] for part in VERDICT.split(", ")])
 
-    return verdict(text)
+    return verdict(text, F.coalesce(lang.isin(*COMMON_WORDS), F.lit(True)))
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """One row for each row of ``docs``: doc_id and the fields of ``quality``."""
-    return docs.select("doc_id", quality(docs["text"], learn_references(docs)).alias("_q")).select("doc_id", "_q.*")
+    return docs.select("doc_id", quality(docs["text"], docs["lang"], learn_references(docs)).alias("_q")).select("doc_id", "_q.*")
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, unchanged."""
-    return docs.where(quality(docs["text"], learn_references(docs))["kept"])
+    return docs.where(quality(docs["text"], docs["lang"], learn_references(docs))["kept"])

@@ -91,8 +91,9 @@ def hash_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def repeated_sentences(docs: DataFrame) -> DataFrame:
-    """For each document with a repeated passage that isn't the first: doc_id
-    and ``removed``, the numbers of its covered sentences in ascending order."""
+    """For each document with a repeated passage that isn't the first: doc_id,
+    ``text_key`` and ``removed``, the numbers of its covered sentences in ascending
+    order.  The key tells texts apart that share a doc_id."""
     w.bound_batches(docs.sparkSession)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,27 +101,30 @@ def repeated_sentences(docs: DataFrame) -> DataFrame:
             doc_ids = batch.column(0)
             for first, _, data, offsets in w.blocks(batch.column(1)):
                 row, start, n, runs = hash_spans(data, offsets)
-                columns = [doc_ids.take(pa.array(row + first)), pa.array(start), pa.array(n), pa.array(runs)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n", "run"])
+                own = pa.array(row + first)
+                sizes = [pa.array(numbers.astype(np.int32)) for numbers in (start, n)]
+                columns = [doc_ids.take(own), batch.column(2).take(own), *sizes, pa.array(runs)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "start", "n", "run"])
 
-    spans = docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(scan, "doc_id BIGINT, start BIGINT, n BIGINT, run BIGINT")
+    texts = docs.select(docs["doc_id"].cast("long"), docs["text"], F.hash(docs["text"]))
+    spans = texts.mapInArrow(scan, "doc_id BIGINT, text_key INT, start INT, n INT, run BIGINT")
     # Hashing the texts again for the join takes less than storing all spans.
-    firsts = spans.groupBy("run").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("times"))
+    firsts = spans.groupBy("run").agg(F.min(F.struct("doc_id", "text_key", "start")).alias("first"), F.count("*").alias("times"))
     firsts = saved(firsts.where("times > 1").select("run", "first"), "repeated-spans")
-    again = spans.join(firsts, "run").where(~F.struct("doc_id", "start").eqNullSafe(F.col("first")))
-    covered = again.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("sentence"))
-    return covered.groupBy("doc_id").agg(F.sort_array(F.collect_set("sentence")).alias("removed"))
+    again = spans.join(firsts, "run").where(~F.struct("doc_id", "text_key", "start").eqNullSafe(F.col("first")))
+    covered = again.select("doc_id", "text_key", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("sentence"))
+    return covered.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("sentence")).alias("removed"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages removed from ``text``, and ``n_removed``,
-    the number of sentences that went.
+    the number of sentences that went (in place of a column of that name).
 
     Null and empty texts stay as they are.  Of equal passages the one in the
     smallest doc_id stays, null counting as the smallest; rows that repeat a
     doc_id and text are one document.  An empty table gives no rows.
     """
-    removed = repeated_sentences(docs).select(F.col("doc_id").alias("_doc"), F.col("removed").alias("_removed"))
+    removed = repeated_sentences(docs).toDF("_doc", "_key", "_removed")
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
@@ -138,7 +142,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             kept.append(b"".join(parts).decode())
         return pa.array(kept, pa.string())
 
-    joined = docs.join(removed, docs["doc_id"].eqNullSafe(removed["_doc"]), "left")
+    same = docs["doc_id"].eqNullSafe(removed["_doc"]) & (F.hash(docs["text"]) == removed["_key"])
+    joined = docs.join(removed, same, "left")
     text = F.when(removed["_removed"].isNull(), docs["text"]).otherwise(cut(docs["text"], removed["_removed"]))
-    others = [docs[c] if c != "text" else text.alias("text") for c in docs.columns]
+    others = [docs[c] if c != "text" else text.alias("text") for c in docs.columns if c != "n_removed"]
     return joined.select(*others, F.coalesce(F.size(removed["_removed"]), F.lit(0)).cast("long").alias("n_removed"))

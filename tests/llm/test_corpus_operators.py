@@ -198,6 +198,21 @@ def test_repeated_passages_stay_once(spark):
     assert rows == {0: (own[0], 0), 1: (texts[1], 0), 2: (own[2], 10), 3: (None, 0), 4: ("", 0)}
 
 
+def test_texts_that_share_a_doc_id_keep_what_is_their_own(spark):
+    """Made-up sentences; one passage comes four times, twice with the same doc_id or none."""
+    rng = random.Random(4)
+
+    def sentences(n):
+        return " ".join(" ".join(f"w{rng.randrange(5000)}" for _ in range(7)) + "." for _ in range(n))
+
+    passage, own = sentences(12), [sentences(9) for _ in range(5)]
+    rows = [(1, passage), (2, f"{own[0]} {passage}"), (2, own[1]), (None, own[2]), (None, f"{own[3]} {passage}"), (2, own[1]), (3, own[4])]
+    docs = spark.createDataFrame([(i, t, 7) for i, t in rows], "doc_id BIGINT, text STRING, n_removed INT").repartition(3)
+    found = sorted((r["doc_id"] or 0, r["text"].strip()) for r in span_dedup.remove_repeats(docs).collect())
+    # A null doc_id counts as the smallest, so its copy of the passage is the one that stays.
+    assert found == sorted([(1, ""), (2, own[0]), (2, own[1]), (2, own[1]), (0, own[2]), (0, f"{own[3]} {passage}"), (3, own[4])])
+
+
 def test_passages_within_long_sentences_are_found():
     """Made-up words without any sentence end; each passage stands at another place of two texts."""
     rng = random.Random(8)
@@ -225,9 +240,29 @@ def test_quality_counts_equal_plain_python(docs):
             windows.setdefault(tuple(words[i : i + 5]), []).append(i)
         covered = {i + k for at in windows.values() if len(at) > 1 for i in at for k in range(5)}
         assert (row["n_words"], row["word_chars"], row["n_repeat_words"]) == (len(words), sum(map(len, words)), len(covered))
+        lines = [line for line in (texts[row["doc_id"]] or "").split("\n") if words_of(line)]
+        assert row["n_dup_lines"] == len(lines) - len(set(lines))
+        assert row["n_symbols"] == len(re.findall(r"[#*$%&|<>]", texts[row["doc_id"]] or ""))
         assert row["base_failed"] == (len(words) < 10 or 100 * len(covered) > 20 * len(words))
 
 
+def test_prose_in_languages_without_word_lists_is_kept(spark):
+    """Made-up prose in English, Polish and Russian letters, and junk in each."""
+    rng = random.Random(6)
+    common, letters = quality.COMMON_WORDS["en"].split(), {"en": "abcdefgh", "pl": "abcdeąęłśż", "ru": "абвгдежз"}
+    rows = []
+    for i in range(300):
+        lang = ("en", "pl", "ru")[i % 3]
+        words = ["".join(rng.choices(letters[lang], k=rng.randint(2, 8))) for _ in range(90)]
+        if lang == "en":
+            words[::3] = rng.choices(common, k=30)
+        if i % 10 == 0:
+            words = [f"{word}#$%{rng.randrange(999)}" for word in words]
+        rows.append((i, " ".join(words), lang))
+    found = quality.judge(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")).collect()
+    assert {r["doc_id"]: r["kept"] for r in found} == {i: i % 10 > 0 for i, _, _ in rows}
+
+
 def test_long_texts_need_more_than_a_few_common_words(spark):
     """Made-up prose with every third word a common one, and junk with one in thirty."""
     rng = random.Random(4)
