@@ -21,6 +21,7 @@ from gridcast.operators import features as FT
 from gridcast.operators import history as H
 from gridcast.operators import laps as LA
 from gridcast.operators import models as M
+from gridcast.operators import pace as PC
 from gridcast.operators import race_pace as P
 from gridcast.operators import ranking as R
 from gridcast.operators import tuning as TU
@@ -171,6 +172,10 @@ def tyre_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     return TY.tyre_degradation(_current(spark, data_dir), Tables(spark, data_dir).lap_status)
 
 
+def pace_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PC.pace_changes(_current(spark, data_dir), Tables(spark, data_dir).lap_status)
+
+
 def overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-track overtakes per race and driver; the mean number a race at each
     event is written to the table ``overtakes_by_event``."""
