@@ -115,11 +115,14 @@ def fit_chains(texts: pa.Array, labels: np.ndarray, languages: list[str], seed:
 def fit(labelled: DataFrame, seed: int = 0) -> Model:
     """Fit on ``labelled`` (doc_id, text, lang): up to ``TRAIN_TEXTS`` texts of
     each language, chosen by a hash of the doc_id.  Null languages and texts
-    are left out; without any text the model knows no language."""
+    are left out, and so are texts of fewer than ``RUN_WORDS`` words, as chains are
+    made of such runs.  Of texts that share a doc_id and language the smallest
+    counts.  Without any text the model knows no language."""
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id"))
-    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
+    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang").distinct()
     chosen = rows.withColumn("_place", place).where(F.col("_place") <= TRAIN_TEXTS).select("doc_id", "lang")
-    table = labelled.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "text").toArrow()
+    texts = labelled.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"])
+    table = texts.groupBy("doc_id", "lang").agg(F.min("text").alias("text")).select("lang", "text").toArrow()
     table = table.sort_by([("lang", "ascending"), ("text", "ascending")])
     names = table.column("lang").to_pylist()
     languages = sorted(set(names))

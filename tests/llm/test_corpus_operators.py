@@ -302,6 +302,9 @@ def test_learned_models_generalise(spark):
     model = language_id.fit(docs)
     found = new.select("doc_id", language_id.language(new["text"], model)["lang_pred"].alias("l")).collect()
     assert {r["doc_id"]: r["l"] for r in found} == {0: "aa", 1: "bb", 2: "aa", 3: "und", 4: "und"}
+    # Repeated rows teach nothing new.
+    again = language_id.fit(docs.union(docs.limit(30)).union(docs.limit(30)))
+    assert np.array_equal(again.features, model.features)
     scores = {r[0]: r[1] for r in new.select("doc_id", toxicity.toxicity(new["text"], toxicity.fit(docs, docs))).collect()}
     assert scores[2] > 0.5 > max(scores[0], scores[3], scores[4])
 
