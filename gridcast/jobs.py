@@ -24,6 +24,7 @@ from gridcast.operators import models as M
 from gridcast.operators import pace as PC
 from gridcast.operators import race_pace as P
 from gridcast.operators import ranking as R
+from gridcast.operators import traffic as TR
 from gridcast.operators import tuning as TU
 from gridcast.operators import tyres as TY
 from gridcast.plans import forecast as FO
@@ -172,6 +173,10 @@ def tyre_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     return TY.tyre_degradation(_current(spark, data_dir), Tables(spark, data_dir).lap_status)
 
 
+def clean_air_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.clean_air_pace(_current(spark, data_dir), Tables(spark, data_dir).lap_status)
+
+
 def pace_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return PC.pace_changes(_current(spark, data_dir), Tables(spark, data_dir).lap_status)
 
