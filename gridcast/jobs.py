@@ -24,6 +24,7 @@ from gridcast.operators import models as M
 from gridcast.operators import pace as PC
 from gridcast.operators import race_pace as P
 from gridcast.operators import ranking as R
+from gridcast.operators import standings as ST
 from gridcast.operators import traffic as TR
 from gridcast.operators import tuning as TU
 from gridcast.operators import tyres as TY
@@ -173,6 +174,12 @@ def tyre_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     return TY.tyre_degradation(_current(spark, data_dir), Tables(spark, data_dir).lap_status)
 
 
+def championship_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    teams = LK.ingest_lookups(t.driver_stats, t.driver_teams)
+    return ST.championship_standings(race_classification(spark, data_dir), teams, t.races)
+
+
 def clean_air_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.clean_air_pace(_current(spark, data_dir), Tables(spark, data_dir).lap_status)
 
