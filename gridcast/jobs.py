@@ -22,7 +22,9 @@ from gridcast.operators import history as H
 from gridcast.operators import laps as LA
 from gridcast.operators import models as M
 from gridcast.operators import pace as PC
+from gridcast.operators import pit_stops as PS
 from gridcast.operators import race_pace as P
+from gridcast.operators import rain as RA
 from gridcast.operators import ranking as R
 from gridcast.operators import standings as ST
 from gridcast.operators import traffic as TR
@@ -197,6 +199,21 @@ def overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return passes
 
 
+def pit_stop_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every pit stop cost; the usual cost at each event is written to the
+    table ``pit_stop_cost_by_event``."""
+    t = Tables(spark, data_dir)
+    stops = staged(PS.pit_stop_cost(_current(spark, data_dir), t.lap_status))
+    _replace(PS.stop_cost_by_event(stops, t.races), table_path(spark, data_dir, "pit_stop_cost_by_event"))
+    return stops
+
+
+def wet_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entrant's pace in the rain against that in the dry, from earlier races."""
+    t = Tables(spark, data_dir)
+    return RA.wet_factors(QU.entrants(t.qualifying, t.driver_names), _current(spark, data_dir), t.races, t.forecasts)
+
+
 def driver_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season pace and places gained at the track before each race."""
     t = Tables(spark, data_dir)
