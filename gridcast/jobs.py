@@ -26,6 +26,7 @@ from gridcast.operators import pit_stops as PS
 from gridcast.operators import race_pace as P
 from gridcast.operators import rain as RA
 from gridcast.operators import ranking as R
+from gridcast.operators import ratings as RT
 from gridcast.operators import standings as ST
 from gridcast.operators import traffic as TR
 from gridcast.operators import tuning as TU
@@ -199,6 +200,10 @@ def overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return passes
 
 
+def driver_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RT.driver_ratings(race_classification(spark, data_dir))
+
+
 def pit_stop_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every pit stop cost; the usual cost at each event is written to the
     table ``pit_stop_cost_by_event``."""
