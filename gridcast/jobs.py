@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridcast.config import staged, table_path
 from gridcast.functions import stand_in_prediction
 from gridcast.operators import backtest as B
+from gridcast.operators import blending as BL
 from gridcast.operators import diagnostics as D
 from gridcast.operators import entrants as E
 from gridcast.operators import features as FT
@@ -31,6 +32,7 @@ from gridcast.operators import standings as ST
 from gridcast.operators import traffic as TR
 from gridcast.operators import tuning as TU
 from gridcast.operators import tyres as TY
+from gridcast.operators import uncertainty as UN
 from gridcast.plans import forecast as FO
 from gridcast.plans.inputs import ForecastInputs
 from gridcast.plans.recipes import MEDIAN_FILLED, RECIPES, recipe
@@ -481,6 +483,40 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def _race_means(t: Tables) -> DataFrame:
+    """What drivers really drove in the races that plans forecast."""
+    return LA.driver_means(L.current_laps(L.laps_of_races(t.laps, t.forecast_plans), t.races))
+
+
+def blended_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every race forecast with every recipe and blended; each plan's weights are
+    written to the table ``blend_weights``."""
+    t = Tables(spark, data_dir)
+    runs = _runs(ForecastInputs(t, True, staged(BL.plans_for_every_recipe(t.forecast_plans))))
+    forecasts = staged(BL.side_by_side(M.predictions(runs[0].fitted)))
+    blended = staged(BL.blend(forecasts, t.forecast_plans, _race_means(t), t.races))
+    _replace(BL.plan_weights(blended), table_path(spark, data_dir, "blend_weights"))
+    return blended.drop("weights")
+
+
+def _forecasts_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    forecasts = forecast_all_plans(spark, data_dir).where(F.col("predicted_lap_s").isNotNull())
+    return staged(B.with_outcomes(forecasts, _race_means(t), t.races))
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 90% range around every forecast; how often each recipe's ranges held is
+    written to the table ``interval_coverage``."""
+    ranges = staged(UN.forecast_intervals(_forecasts_with_outcomes(spark, data_dir)))
+    _replace(UN.interval_coverage(ranges), table_path(spark, data_dir, "interval_coverage"))
+    return ranges
+
+
+def win_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return UN.win_probabilities(_forecasts_with_outcomes(spark, data_dir))
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     i = _inputs(spark, data_dir)
     return D.correlation_matrix(i.features(recipe("jeddah")), FO.JEDDAH_CORRELATED)
