@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.config import staged, table_path
-from gridcast.functions import stand_in_prediction
+from gridcast.functions import LAP_KEY, stand_in_prediction
 from gridcast.operators import backtest as B
 from gridcast.operators import blending as BL
 from gridcast.operators import diagnostics as D
@@ -210,7 +210,9 @@ def pit_stop_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every pit stop cost; the usual cost at each event is written to the
     table ``pit_stop_cost_by_event``."""
     t = Tables(spark, data_dir)
-    stops = staged(PS.pit_stop_cost(_current(spark, data_dir), t.lap_status))
+    # Times and places come from the same laps, so their versions are settled once.
+    laps = staged(_current(spark, data_dir).where("session = 'R'").select(*LAP_KEY, "session", "lap_s", "lap_end"))
+    stops = staged(PS.pit_stop_cost(laps, t.lap_status))
     _replace(PS.stop_cost_by_event(stops, t.races), table_path(spark, data_dir, "pit_stop_cost_by_event"))
     return stops
 
