@@ -1,8 +1,8 @@
 """Exact Jaccard join of documents by their word shingles, with groups.
 
 Two texts link when their sets of five-word shingles have a Jaccard similarity
-of at least 0.8.  Such sets share one of their rarest shingles, which sorts
-documents into candidate clusters.  Within a cluster a token-group matrix
+of at least 0.8.  Such sets, dealt into small parts by hash, have one of their
+rarest parts in common, which sorts documents into candidate clusters.  Within a cluster a token-group matrix
 decides: similar documents form groups, each group keeps the union of its
 shingles, the overlap of a document with that union bounds its similarity to
 every member, and only groups whose bound reaches the threshold are opened.
@@ -25,7 +25,7 @@ SHINGLE_WORDS = 5
 #: Similarity in hundredths, compared in whole numbers.
 PERCENT = 80
 #: Shingles are counted in a table of this size.  The counts only choose which
-#: shingles are compared first, so what shares a counter costs time, not links.
+#: parts are compared first, so what shares a counter costs time, not links.
 COUNTERS_LOG2 = 22
 MOST_COUNTED = 65_535
 #: The table travels in so many slices.
@@ -104,47 +104,73 @@ def count_shingles(docs: DataFrame) -> np.ndarray:
     return np.frombuffer(b"".join(slices.sort_by("slice")["counts"].to_pylist()), np.uint16)
 
 
-def rare_shingles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """The rarest shingles of each distinct set, enough of them that two sets
-    that link have one in common: shingle, set_key, size, reach.
+def _weights(counts: np.ndarray) -> np.ndarray:
+    """How much a shingle on each counter tells texts apart, from 1 for the most
+    frequent: the logarithm of its rarity."""
+    return (1 + 8 * np.log2((int(counts.max()) + 1) / (counts + 1.0))).astype(np.int64)
 
-    Sets x and y that link overlap in at least 80/180 of |x| + |y| shingles.
-    When their first common one is the i-th of x, at most |x| - i are common,
-    so |y| is at most ``reach``.
+
+def set_parts(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Keys of some parts of a set, of which a set that links has one in common.
+
+    Sets x and y that link differ in at most (|x| + |y|) / 9 shingles.  Dealt by
+    their hashes into more parts than that, they differ in no more parts than
+    shingles, and agree in one of the parts that come first in any order that
+    both keep, if one more is taken than may differ.  Those with the rarest
+    contents come first.  Chance or a common passage seldom makes a part of
+    several shingles equal.
+
+    The number of parts must be the same for both, so it depends on the larger
+    set's size, rounded down to a power of two.  A set just below the next power
+    is dealt for that one too.
     """
+    size = len(shingles)
+    largest = 100 * size // PERCENT
+    level = size.bit_length() - 1
+    keys = []
+    for level, other in ((level, min(largest, (2 << level) - 1)), (level + 1, largest)):
+        if other < 1 << level:
+            continue
+        n_parts = np.uint64(5 * (1 << level) // 8 + 2)
+        # The shingles ascend, so each part is a stretch of them.
+        part = ((shingles >> np.uint64(32)) * n_parts >> np.uint64(32)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        rarity = np.zeros(int(n_parts), np.int64)
+        content = np.zeros(int(n_parts), np.uint64)
+        rarity[part[starts]] = np.add.reduceat(weights[_counter(shingles)], starts)
+        content[part[starts]] = np.add.reduceat(w.mix(shingles), starts)
+        content = w.mix(content + w.mix(np.arange(int(n_parts), dtype=np.uint64) + (n_parts << np.uint64(32))))
+        n = (size + other) * (100 - PERCENT) // (100 + PERCENT) + 1
+        keys.append(content[np.lexsort((content, -rarity))[:n]])
+    return np.concatenate(keys)
+
+
+def rare_parts(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+    """The ``set_parts`` of each distinct set: part, set_key."""
+    weights = _weights(counts).astype(np.uint8)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            parts = []
+            found = []
             for shingles in shingle_sets(batch.column(0)):
-                size = len(shingles)
-                if not size or (key := set_key(shingles)) in seen:
-                    continue
-                seen.add(key)
-                n = size - -(-PERCENT * size // 100) + 1
-                rarest = shingles[np.argsort(counts[_counter(shingles)], kind="stable")[:n]]
-                reach = (size - np.arange(n)) * (100 + PERCENT) // PERCENT - size
-                parts.append((rarest.view(np.int64), np.full(n, key), np.full(n, size), reach))
-            if parts:
-                columns = [pa.array(np.concatenate(column)) for column in zip(*parts, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["shingle", "set_key", "size", "reach"])
-
-    return docs.select("text").mapInArrow(scan, "shingle BIGINT, set_key BIGINT, size BIGINT, reach BIGINT")
-
-
-def candidate_clusters(rare: DataFrame) -> DataFrame:
-    """Cluster the sets that may link: rows (node, root) as of
-    ``connected_components``.
-
-    Among the sets with a shingle in ascending order of size, each is tied to
-    the earlier one with the largest reach, if that reaches its size.  That
-    connects all pairs within each other's reach by one row for each set.
-    """
-    earlier = Window.partitionBy("shingle").orderBy("size", "set_key").rowsBetween(Window.unboundedPreceding, -1)
-    farthest = F.max(F.struct("reach", "set_key")).over(earlier)
-    ties = rare.withColumn("farthest", farthest).where("farthest.reach >= size")
-    return connected_components(ties.select(F.col("set_key").alias("a"), F.col("farthest.set_key").alias("b")).distinct())
+                if len(shingles) and (key := set_key(shingles)) not in seen:
+                    seen.add(key)
+                    parts = set_parts(shingles, weights)
+                    found.append((parts.view(np.int64), np.full(len(parts), key)))
+            if found:
+                columns = [pa.array(np.concatenate(column)) for column in zip(*found, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "set_key"])
+
+    return docs.select("text").mapInArrow(scan, "part BIGINT, set_key BIGINT")
+
+
+def candidate_clusters(parts: DataFrame) -> DataFrame:
+    """Cluster the sets that may link, as they have a part in common: rows
+    (node, root) as of ``connected_components``."""
+    same = Window.partitionBy("part").orderBy("set_key")
+    ties = parts.select(F.col("set_key").alias("a"), F.first("set_key").over(same).alias("b")).where("a <> b")
+    return connected_components(ties.distinct())
 
 
 def linked_pairs(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
@@ -248,7 +274,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     w.bound_batches(docs.sparkSession)
     summary = summarize(docs)
-    clusters = candidate_clusters(rare_shingles(docs, count_shingles(docs)))
+    clusters = candidate_clusters(rare_parts(docs, count_shingles(docs)))
     components = connected_components(verified_links(docs, summary.where("n_shingles > 0"), clusters))
 
     some = summary.where("n_shingles > 0")
@@ -265,5 +291,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id names their component, unchanged;
     repeated rows of one document stay once."""
-    rows = similar_documents(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("_doc")).distinct()
-    return docs.join(rows, docs["doc_id"].eqNullSafe(rows["_doc"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    named = similar_documents(docs).where("doc_id <=> component_id")
+    named = saved(named.groupBy(F.col("doc_id").alias("_doc")).agg(F.count("*").alias("_rows")), "named")
+
+    def rows(of: DataFrame) -> DataFrame:
+        return docs.join(of, docs["doc_id"].eqNullSafe(of["_doc"]), "left_semi")
+
+    # Only documents with several rows are compared with each other.
+    return rows(named.where("_rows = 1")).union(rows(named.where("_rows > 1")).dropDuplicates(["doc_id", "text"]))

@@ -73,6 +73,37 @@ def test_exact_duplicates_keep_the_largest_doc_id_and_loads_add_up(spark, docs):
     assert exact_dedup.drop_duplicates(docs, exact_dedup.new_index(spark)).count() == len(groups)
 
 
+def test_one_of_each_keeps_other_texts_of_a_repeated_doc_id(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "u v w x y z"), (2, "A b c d e f"), (3, None), (3, None), (None, "k l m")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    kept = sorted(map(tuple, jaccard_join.one_of_each(docs).collect()), key=str)
+    assert kept == sorted([(1, "a b c d e f"), (1, "u v w x y z"), (3, None), (None, "k l m")], key=str)
+
+
+def test_sets_that_link_have_a_part_in_common():
+    rng = np.random.default_rng(3)
+    weights = rng.integers(1, 60, 1 << jaccard_join.COUNTERS_LOG2).astype(np.uint8)
+    for size in [*range(1, 70), 127, 128, 250, 511, 800]:
+        for _ in range(5):
+            pool = rng.integers(0, 1 << 64, 3 * size, dtype=np.uint64)
+            added = int(rng.integers(0, size // 4 + 1))
+            dropped = max((20 * size - 80 * added) // 100, 0)
+            a, b = np.unique(pool[:size]), np.unique(pool[dropped : size + added])
+            common = len(np.intersect1d(a, b))
+            assert 100 * common >= 80 * (len(a) + len(b) - common)
+            assert np.intersect1d(jaccard_join.set_parts(a, weights), jaccard_join.set_parts(b, weights)).size
+
+
+def test_texts_with_a_common_phrase_are_no_candidates(spark):
+    # Nothing is known of how frequent shingles are, as when all counters are crowded.
+    counts = np.full(1 << jaccard_join.COUNTERS_LOG2, 400, np.uint16)
+    rng = np.random.default_rng(5)
+    phrases = [" ".join(f"p{i}x{j}" for j in range(9)) for i in range(80)]
+    texts = [f"{phrases[i]} {' '.join(map(str, rng.integers(0, 10**9, 300)))} {phrases[(i + 1) % 80]}" for i in range(80)]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id BIGINT, text STRING")
+    assert jaccard_join.candidate_clusters(jaccard_join.rare_parts(docs, counts)).count() < 8
+
+
 def test_similar_documents_equal_all_pairs(docs):
     sets = {}
     for doc_id, text, *_ in made_up_texts():
