@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -90,3 +91,23 @@ def test_no_split_possible_gives_zero_importances():
     m = _fit(x, y, n_trees=5, learning_rate=0.5, max_depth=2)
     assert (m.importances() == 0).all()
     assert np.allclose(m.predict(x), y.mean())
+
+
+@pytest.mark.parametrize(("monotone", "l2"), [(None, 0.0), ([1, 0, -1], 1.0)])
+def test_ensembles_fitted_together_equal_single_ones(monotone, l2):
+    rng = np.random.default_rng(4)
+    problems = []
+    for number in range(12):
+        x = np.unique(rng.integers(0, 7, (int(rng.integers(1, 25)), 3)).astype(float), axis=0)
+        w = rng.integers(1, 5, len(x)).astype(float)
+        y = 90 + rng.normal(size=len(x))
+        asked = rng.integers(0, 7, (number, 3)).astype(float)
+        problems.append(B.Problem(x, w, w * y, w * y * y, asked, 20 + number, 0.2, 1 + number % 5))
+    for p, answer in zip(problems, B.fit_together(problems, monotone, l2), strict=True):
+        model = B.fit(p.x, p.w, p.s, p.q, p.n_trees, p.learning_rate, p.max_depth, monotone, l2)
+        np.testing.assert_allclose(answer.guesses[0], model.predict(p.asked), rtol=1e-12)
+        np.testing.assert_allclose(answer.curve, model.curve, rtol=1e-9, atol=1e-12)
+        np.testing.assert_allclose(answer.importances, model.importances(), atol=1e-9)
+        alone = B.fit_together([p], monotone, l2)[0]
+        assert np.array_equal(alone.guesses[0], answer.guesses[0])
+        assert np.array_equal(alone.curve, answer.curve)
