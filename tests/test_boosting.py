@@ -111,3 +111,13 @@ def test_ensembles_fitted_together_equal_single_ones(monotone, l2):
         alone = B.fit_together([p], monotone, l2)[0]
         assert np.array_equal(alone.guesses[0], answer.guesses[0])
         assert np.array_equal(alone.curve, answer.curve)
+
+
+def test_cells_are_sorted_once_for_all_trees(monkeypatch):
+    sorts, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda *args, **kwargs: sorts.append(1) or argsort(*args, **kwargs))
+    rng = np.random.default_rng(1)
+    x, y = rng.normal(size=(20, 3)), rng.normal(size=20)
+    problem = B.Problem(x, np.ones(20), y, y * y, x, n_trees=30, learning_rate=0.1, max_depth=3)
+    assert len(B.fit_together([problem])[0].curve) == 31
+    assert len(sorts) == 1
