@@ -253,3 +253,15 @@ def test_feature_plans_stay_in_the_jvm(inputs):
         plan = inputs.features(recipe)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_results_of_many_races_are_written_by_several_tasks(spark, scratch_dir):
+    # Invented races, all in one partition.
+    races = spark.range(40).coalesce(1)
+    predictions = races.selectExpr("id AS plan_id", "id AS race_id", "'A' AS driver", "80D AS predicted_lap_s", "1 AS position")
+    errors = races.selectExpr("id AS plan_id", "id AS race_id", "8L AS n_train", "2L AS n_test", "1D AS mae_s")
+    results.write_results(predictions, errors, scratch_dir)
+    for table in ("predictions", "metrics"):
+        files = spark.read.parquet(os.path.join(scratch_dir, table)).inputFiles()
+        assert len(files) == 40
+        assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
