@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from itertools import combinations
 from statistics import fmean, median
+from time import process_time
 
 import numpy as np
 import pytest
@@ -34,6 +35,13 @@ def test_only_lasting_changes_count():
     assert cut_into_phases(np.array([90.0] * 9 + [92.0] + [90.0] * 9)) == [0]
 
 
+def test_long_steady_races_take_time_in_proportion_to_their_laps():
+    seconds = np.random.default_rng(1).normal(90, 0.4, 60_000).round(3)
+    began = process_time()
+    assert cut_into_phases(seconds) == [0]
+    assert process_time() - began < 8
+
+
 def test_phases_hold_the_steady_laps_of_each_driver(spark, sf001):
     marked = {
         (r["race_id"], r["driver"], r["lap_number"])
