@@ -14,7 +14,27 @@ from gridcast.sources.qualifying import ENTRANTS_SQL
 #: Rain probability from which a lap counts as wet.
 WET = 0.75
 #: A forecast slot speaks for the time until the next one.
-SLOT_LENGTH = "INTERVAL 3 HOURS"
+SLOT_HOURS = 3
+
+
+def _period(time: Column) -> Column:
+    """Wall-clock time in whole periods of a slot's length."""
+    hours = F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), time)
+    return F.floor(hours / SLOT_HOURS)
+
+
+def slots_by_period(forecasts: DataFrame) -> DataFrame:
+    """The slots of each race's last stored forecast that may speak for laps of a
+    period: those that began in it or in the one before."""
+    slots = latest_forecast(forecasts).select("race_id", F.posexplode(parsed_slots("payload")).alias("position", "slot"))
+    slots = slots.withColumn("began", slot_time(F.col("slot")["dt_txt"])).where(F.col("began").isNotNull())
+    own = _period(F.col("began"))
+    slot = F.struct("began", (-F.col("position")).alias("order"), F.col("slot")["pop"].alias("rain"))
+    return (
+        slots.withColumn("period", F.explode(F.array(own, own + 1)))
+        .groupBy("race_id", "period")
+        .agg(F.collect_list(slot).alias("slots"))
+    )
 
 
 def wet_or_dry(laps: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -22,17 +42,14 @@ def wet_or_dry(laps: DataFrame, forecasts: DataFrame) -> DataFrame:
     the lap's end counts, if it began less than three hours before.  Laps without
     such a slot, or without its rain probability, are left out.
 
-    Each race brings its few dozen slots as one array, so a lap meets one row.
+    A lap meets one row, with the few slots around its time.
     """
-
-    def slot(s: Column, position: Column) -> Column:
-        return F.struct(slot_time(s["dt_txt"]).alias("began"), (-position).alias("order"), s["pop"].alias("rain"))
-
-    slots = latest_forecast(forecasts).select("race_id", F.transform(parsed_slots("payload"), slot).alias("slots"))
     ended = F.col("lap_end").cast("timestamp_ntz")
-    current = F.filter("slots", lambda s: (s["began"] <= ended) & (s["began"] > ended - F.expr(SLOT_LENGTH)))
+    length = F.expr(f"INTERVAL {SLOT_HOURS} HOURS")
+    current = F.filter("slots", lambda s: (s["began"] <= ended) & (s["began"] > ended - length))
     rain = F.array_max(current)["rain"]
-    return laps.join(slots, "race_id").withColumn("wet", rain >= WET).where(F.col("wet").isNotNull()).drop("slots")
+    near = laps.withColumn("period", _period(ended)).join(slots_by_period(forecasts), ["race_id", "period"])
+    return near.withColumn("wet", rain >= WET).where(F.col("wet").isNotNull()).drop("slots", "period")
 
 
 def wet_factors(entrants: DataFrame, laps: DataFrame, races: DataFrame, forecasts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from gridcast.operators.rain import wet_factors
+from gridcast.operators.rain import slots_by_period, wet_factors
 from gridcast.schemas import FORECASTS, RACES
 
 NOON = datetime(2024, 3, 1, 12, 0, tzinfo=timezone.utc)
@@ -41,3 +41,10 @@ def test_earlier_laps_in_rain_are_set_against_dry_ones(spark):
     assert found.pop((3, "A")) == (2, 2, pytest.approx(0.98))
     assert found.pop((3, "B")) == (2, 2, pytest.approx(1.02))
     assert found == {(1, "A"): nothing, (2, "A"): nothing, (3, "C"): nothing}
+
+
+def test_a_lap_meets_only_the_slots_around_its_time(spark):
+    times = [NOON + timedelta(hours=3 * n) for n in range(40)]
+    body = {"list": [{"dt_txt": f"{time:%Y-%m-%d %H:%M:%S}", "pop": 0.5, "main": {"temp": 15.0}} for time in times]}
+    found = slots_by_period(spark.createDataFrame([(1, NOON, json.dumps(body))], FORECASTS)).collect()
+    assert len(found) == 41 and max(len(r["slots"]) for r in found) == 2
