@@ -200,3 +200,9 @@ def test_a_hot_race_is_deduplicated_by_lap(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert re.search(r"hashpartitioning\(race_id#\d+L?, driver#\d+, lap_number#\d+", plan)
+
+
+def test_versions_are_sorted_once(spark):
+    laps = L.current_laps(_laps(spark, []), _races(spark))
+    plan = laps._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bSort \[.*lap_number", plan)) == 1
