@@ -10,7 +10,7 @@ the files it has not yet seen and no lap is lost or duplicated.
 
 :func:`stream_driver_means` also keeps a per-race, per-driver means table up
 to date: after each merge it recomputes the means of the races in the touched
-sessions from the store and replaces their partitions, so superseded versions
+sessions from the store and replaces those sessions, so superseded versions
 never count.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridcast.config import side_by_side
 from gridcast.operators.laps import driver_means
 from gridcast.schemas import LAPS
 from gridcast.sources.laps import STORE_PARTITIONS, merge_laps, read_store, tag_laps
@@ -59,19 +60,20 @@ def stream_laps_to_store(
 
 def refresh_means(batch: DataFrame, races: DataFrame, store_path: str, means_path: str) -> None:
     """Recompute driver means of every race in the sessions ``batch`` touches
-    and replace those races' partitions of the means table.
+    and replace those sessions' partitions of the means table.  A calendar has few
+    of them, however many races there are.
 
     A race without a complete lap gets one row without a driver, which replaces
     its old means and which :func:`read_means` leaves out."""
     spark = batch.sparkSession
     touched = tag_laps(batch, races).where(F.col("reason").isNull()).select(*STORE_PARTITIONS).distinct()
-    laps = read_store(spark, store_path).join(touched, STORE_PARTITIONS, "left_semi")
-    races_touched = laps.select("race_id").distinct()
+    laps = read_store(spark, store_path).join(F.broadcast(touched), STORE_PARTITIONS, "left_semi")
+    races_touched = laps.select("race_id", *STORE_PARTITIONS).distinct()
     means = races_touched.join(driver_means(laps), "race_id", "left")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        means.write.mode("overwrite").partitionBy("race_id").parquet(means_path)
+        side_by_side(means, *STORE_PARTITIONS).write.mode("overwrite").partitionBy(*STORE_PARTITIONS).parquet(means_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -103,7 +105,7 @@ def stream_driver_means(
 def read_means(spark: SparkSession, means_path: str) -> DataFrame:
     df = spark.read.parquet(means_path).where(F.col("driver").isNotNull())
     return df.select(
-        F.col("race_id").cast("long").alias("race_id"),
+        "race_id",
         "driver",
         "sector1_s",
         "sector2_s",

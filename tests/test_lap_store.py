@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridcast.schemas import LAPS, RACES
 from gridcast.sources import laps as L
 from gridcast.sources.tables import Tables
+from gridcast.streaming.laps import read_means, refresh_means
 from tests.reference import assert_same
 
 T0 = datetime(2024, 3, 1, 12, 0, tzinfo=timezone.utc)
@@ -206,3 +207,15 @@ def test_versions_are_sorted_once(spark):
     laps = L.current_laps(_laps(spark, []), _races(spark))
     plan = laps._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"\bSort \[.*lap_number", plan)) == 1
+
+
+def test_means_of_many_races_make_one_folder_for_each_session(spark, scratch_dir):
+    # Made-up races of one session for the test.
+    races = spark.createDataFrame([(n, f"Series {n}", 2024, 1, "Test GP", "R", T0, None, None) for n in range(1, 21)], RACES)
+    laps = _laps(spark, [(n, "AAA", 1, 90000 + n, 30000, 30000, 30000, "SOFT", _t(1), _t(2)) for n in range(1, 21)])
+    store, means = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "means")
+    L.merge_laps(laps, races, store)
+    refresh_means(laps, races, store, means)
+    refresh_means(laps, races, store, means)
+    assert sorted(r["race_id"] for r in read_means(spark, means).collect()) == list(range(1, 21))
+    assert len({os.path.dirname(f) for f in spark.read.parquet(means).inputFiles()}) == 1
