@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from itertools import product
+from time import process_time
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from gridcast import jobs
 from gridcast.config import table_path
-from gridcast.operators.uncertainty import forecast_intervals, past_errors, win_probabilities
+from gridcast.operators.uncertainty import forecast_intervals, narrow, past_errors, win_probabilities
 
 FORECASTS = "plan_id BIGINT, race_id BIGINT, recipe STRING, driver STRING, predicted_lap_s DOUBLE, actual_lap_s DOUBLE, start BIGINT"
 
@@ -25,6 +27,15 @@ def test_errors_are_found_by_rank(spark):
     assert {(r["recipe"], r["start"], r["rank"]): r["error"] for r in found} == {(r, s, k): before[r, s][k - 1] for r, s, k in wanted}
 
 
+def test_many_start_times_are_looked_up_quickly():
+    starts = np.arange(10_000)
+    cells = pd.DataFrame({"start": starts, "value": (starts % 7).astype(float), "n": 1})
+    ranks = pd.DataFrame({"start": starts[1:], "rank": 1, "rest": 1, "within": 0.0})
+    began = process_time()
+    assert set(narrow(ranks, cells)["within"]) == {0.0}
+    assert process_time() - began < 2
+
+
 def test_nine_errors_give_a_range(spark):
     past = [(1, 1, "china", str(n), 90.0, 90 + n / 10 * (-1) ** n, 1) for n in range(1, 10)]
     new = [(2, 2, "china", "A", 80.0, 80.5, 2), (3, 3, "japan", "A", 80.0, None, 2), (4, 4, "china", "A", 80.0, None, 1)]
