@@ -55,7 +55,8 @@ def compress(ids: np.ndarray) -> Grammar:
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
         bucket = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> shift).astype(np.int64)
         counts = np.bincount(bucket, minlength=1 << _PAIR_BUCKETS_LOG2)
-        least = max(MIN_PAIR_COUNT, int(np.partition(counts, -RULES_PER_ROUND)[-RULES_PER_ROUND]))
+        frequent = counts[counts >= MIN_PAIR_COUNT]
+        least = int(np.partition(frequent, -RULES_PER_ROUND)[-RULES_PER_ROUND]) if len(frequent) > RULES_PER_ROUND else MIN_PAIR_COUNT
         at = np.flatnonzero(counts[bucket] >= least)
         kinds, place, often = np.unique(pairs[at], return_inverse=True, return_counts=True)
         chosen = np.flatnonzero(often >= least)

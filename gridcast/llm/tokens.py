@@ -12,7 +12,9 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import chain, islice
 
+import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_PIECES = 400_000
@@ -42,49 +44,68 @@ class Encoder:
 
     def __init__(self, tokenizer_json: str):
         self.whole = Tokenizer.from_str(tokenizer_json)
-        self.words = Tokenizer.from_str(json.dumps(json.loads(tokenizer_json) | {"pre_tokenizer": None, "added_tokens": []}))
         self.letters = _byte_letters()
         self.space = self._spell(" ")
-        self.marks = {mark: self._ids(self.whole, [mark])[0] for mark in ".,"} | {"": b""}
+        cut_at_spaces = {"type": "Split", "pattern": {"String": self.space}, "behavior": "MergedWithNext", "invert": False}
+        self.words = Tokenizer.from_str(json.dumps(json.loads(tokenizer_json) | {"pre_tokenizer": cut_at_spaces, "added_tokens": []}))
+        vocabulary = self.whole.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[number for token, number in vocabulary.items() if token.startswith(self.space)]] = True
+        self.marks = {mark: self._ids([mark])[0] for mark in ".,"} | {"": b""}
         self.pieces: dict[str, bytes] = {}
 
-    @staticmethod
-    def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _spell(self, word: str) -> str:
         return word.encode().decode("latin-1").translate(self.letters)
 
+    def _ids_of_parts(self, tokenizer: Tokenizer, text: str) -> list[bytes]:
+        """Ids of each part of ``text`` that starts with a space and has no other."""
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        starts = (4 * np.flatnonzero(self.opens[ids])).tolist()
+        data = ids.tobytes()
+        return [data[start:end] for start, end in zip(starts, [*starts[1:], len(data)], strict=True)]
+
     def _learn(self, new: list[str]) -> None:
         """Remember the ids of ``new`` pieces, each with a space before it."""
-        plain, other = {}, []
+        known, plain, other, spaced = self.pieces, {}, [], []
         for piece in new:
             if match := _PLAIN.fullmatch(piece):
-                plain.setdefault(match[1], []).append(match[2])
+                word, mark = match.groups()
+                if mark and word in known:
+                    known[piece] = known[word] + self.marks[mark]
+                else:
+                    plain[word] = plain.get(word, "") + mark
             else:
-                other.append(piece)
-        spelled = [self.space + (word if word.isascii() else self._spell(word)) for word in plain]
-        for (word, marks), ids in zip(plain.items(), self._ids(self.words, spelled), strict=True):
-            for mark in marks:
-                self.pieces[word + mark] = ids + self.marks[mark]
-        self.pieces.update(zip(other, self._ids(self.whole, [" " + piece for piece in other]), strict=True))
+                (spaced if " " in piece else other).append(piece)
+        if plain:
+            spelled = "".join([self.space + (word if word.isascii() else self._spell(word)) for word in plain])
+            for (word, marks), ids in zip(plain.items(), self._ids_of_parts(self.words, spelled), strict=True):
+                known[word] = ids
+                for mark in marks:
+                    known[word + mark] = ids + self.marks[mark]
+        if other:
+            known.update(zip(other, self._ids_of_parts(self.whole, " " + " ".join(other)), strict=True))
+        known.update(zip(spaced, self._ids([" " + piece for piece in spaced]), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null text has none."""
+        if len(self.pieces) > CACHED_PIECES:
+            # Frequent pieces were met early.
+            self.pieces = dict(islice(self.pieces.items(), CACHED_PIECES // 2))
         ids = self.pieces
-        if len(ids) > CACHED_PIECES:
-            ids.clear()
         texts = [text or "" for text in texts]
         cut = [text.split(" ") for text in texts]
-        new = {piece for pieces in cut for piece in pieces[1:] if piece not in ids}
+        firsts = [pieces.pop(0) for pieces in cut]
+        new = set(chain.from_iterable(cut)).difference(ids)
         if open_ends := {piece for piece in new if piece != piece.strip() or not piece}:
             for i, pieces in enumerate(cut):
                 if not open_ends.isdisjoint(pieces):
-                    cut[i] = _BETWEEN_WORDS.split(texts[i])
-            new = {piece for pieces in cut for piece in pieces[1:] if piece not in ids}
+                    firsts[i], *cut[i] = _BETWEEN_WORDS.split(texts[i])
+            new = set(chain.from_iterable(cut)).difference(ids)
         self._learn(list(new))
-        firsts = self._ids(self.whole, [pieces[0] for pieces in cut])
-        return [first + b"".join([ids[piece] for piece in pieces[1:]]) for first, pieces in zip(firsts, cut, strict=True)]
+        return [first + b"".join(map(ids.__getitem__, pieces)) for first, pieces in zip(self._ids(firsts), cut, strict=True)]
 
 
 @lru_cache(maxsize=2)
